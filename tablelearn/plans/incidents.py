@@ -509,10 +509,10 @@ def csv_export(spark: SparkSession, base: str) -> DataFrame:
     return csv_io.read_typed_csv(spark, f"{out}/csv", INCIDENTS)
 
 
-def csv_ingest(spark: SparkSession, csv_dir: str, out: str) -> DataFrame:
+def csv_ingest(spark: SparkSession, csv_paths: str | list[str], out: str) -> DataFrame:
     """Read incident CSV files under the declared schema; malformed records go
     to ``out/quarantine`` with their raw text, typed rows to ``out/incidents``."""
-    parsed = csv_io.read_typed_csv(spark, csv_dir, INCIDENTS, with_rejects=True)
+    parsed = csv_io.read_typed_csv(spark, csv_paths, INCIDENTS, with_rejects=True)
     parsed.write.parquet(f"{out}/parsed")
     good, bad = csv_io.split_rejects(spark.read.parquet(f"{out}/parsed"))
     bad.write.parquet(f"{out}/quarantine")

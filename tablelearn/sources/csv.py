@@ -41,7 +41,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_typed_csv(
-    spark: SparkSession, path: str, schema: T.StructType, with_rejects: bool = False
+    spark: SparkSession, path: str | list[str], schema: T.StructType, with_rejects: bool = False
 ) -> DataFrame:
     """Read a CSV folder with a header under a declared schema, no inference.
 
