@@ -31,6 +31,12 @@ ROUND_TRIP_OPTIONS = {
 
 CORRUPT = "_corrupt_record"
 
+# Spark reads both an empty unquoted field and a quoted empty field as the
+# empty string, so NULL and empty text would collapse.  The reader maps a
+# quoted empty field to this control character and turns it back into empty
+# text afterwards; an empty unquoted field stays NULL.
+EMPTY_MARK = "\u0001"
+
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as a CSV folder with a header; text round-trips exactly."""
@@ -52,10 +58,21 @@ def read_typed_csv(
     reader = spark.read.option("multiLine", "true").option("mode", "PERMISSIVE")
     for k, v in ROUND_TRIP_OPTIONS.items():
         reader = reader.option(k, v)
+    reader = reader.option("emptyValue", EMPTY_MARK)
+    fields = list(schema.fields)
     if with_rejects:
-        schema = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
+        schema = T.StructType(fields + [T.StructField(CORRUPT, T.StringType())])
         reader = reader.option("columnNameOfCorruptRecord", CORRUPT)
-    return reader.schema(schema).csv(path)
+    df = reader.schema(schema).csv(path)
+    restored = [
+        F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType)
+        else F.col(f.name)
+        for f in fields
+    ]
+    if with_rejects:
+        restored.append(F.col(CORRUPT))
+    return df.select(*restored)
 
 
 def split_rejects(df: DataFrame) -> tuple[DataFrame, DataFrame]:
