@@ -33,9 +33,13 @@ def tokens_sql(col: str) -> str:
     return f"regexp_extract_all(lower(coalesce({col}, '')), '{WORD_PATTERN}', 0)"
 
 
-def filtered_sql(col: str, words: list[str] | None = None) -> str:
+def drop_stop_words_sql(tokens: str, words: list[str] | None = None) -> str:
     stop = ", ".join(f"'{w.lower()}'" for w in (STOP_WORDS if words is None else words))
-    return f"filter({tokens_sql(col)}, w -> NOT lower(w) IN ({stop}))"
+    return f"filter({tokens}, w -> NOT coalesce(lower(w) IN ({stop}), false))"
+
+
+def filtered_sql(col: str, words: list[str] | None = None) -> str:
+    return drop_stop_words_sql(tokens_sql(col), words)
 
 
 def label_sql(col: str) -> str:
@@ -53,6 +57,12 @@ def word_tokens(col: Column | str) -> Column:
     return F.expr(tokens_sql(_name(col)))
 
 
+def drop_stop_words(tokens: Column | str, words: list[str] | None = None) -> Column:
+    """Remove stop words (compared ignoring case) from a token array; order,
+    repeats and NULL entries stay."""
+    return F.expr(drop_stop_words_sql(_name(tokens), words))
+
+
 def filtered_tokens(col: Column | str, words: list[str] | None = None) -> Column:
     """Word tokens without stop words (compared ignoring case); order and repeats stay."""
     return F.expr(filtered_sql(_name(col), words))
