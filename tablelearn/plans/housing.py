@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablelearn.operators import dedup, metrics, profiles, sampling, validation
+from tablelearn.operators import columns, dedup, metrics, profiles, sampling, validation
 from tablelearn.operators.linear import LinearModel, fit_least_squares
 from tablelearn.session import run_dir
 from tablelearn.sources.tables import TRACT_FEATURES, read_table
@@ -57,9 +57,11 @@ def split_assignment(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feature_vectors(spark: SparkSession, base: str) -> DataFrame:
-    """One 13-value feature vector per usable tract, with its label."""
+    """One feature vector per usable tract, with its label.  The features are
+    every column but the key and the label, in stored order."""
     df = usable_tracts(tracts(spark, base))
-    vec = array_to_vector(F.array(*[F.col(c).cast("double") for c in TRACT_FEATURES]))
+    names = columns.feature_columns(df, LABEL, exclude=[KEY])
+    vec = array_to_vector(F.array(*[F.col(c).cast("double") for c in names]))
     return df.select(KEY, LABEL, vec.alias("features"))
 
 
@@ -99,15 +101,10 @@ def holdout_predictions(spark: SparkSession, base: str) -> DataFrame:
     preds = scored(spark, base, model).filter(F.col("part") == "test").select(KEY, LABEL, "prediction")
     preds.write.parquet(f"{out}/predictions")
     result = spark.read.parquet(f"{out}/predictions")
-    preview(result)
+    columns.preview(result, KEY)
     return result
 
 
-def preview(df: DataFrame, n: int = 20) -> list:
-    """First ``n`` rows in key order (a top-k, not a full sort)."""
-    return df.orderBy(df.columns[0]).limit(n).collect()
-
-
 def quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Stored rows the regression cannot use, with reasons and bad columns."""
     raw = tracts(spark, base)

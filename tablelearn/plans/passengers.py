@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablelearn.functions.text import clean_trim
-from tablelearn.operators import dedup, features, metrics, profiles, sampling, validation
+from tablelearn.operators import columns, dedup, features, metrics, profiles, sampling, validation
 from tablelearn.session import run_dir
 from tablelearn.sources.tables import read_table
 
@@ -203,7 +203,7 @@ def survival_scores(spark: SparkSession, base: str) -> DataFrame:
     )
     scored.write.parquet(f"{out}/scores")
     result = spark.read.parquet(f"{out}/scores")
-    result.orderBy(KEY).limit(20).collect()
+    columns.preview(result, KEY)
     return result
 
 

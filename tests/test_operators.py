@@ -210,3 +210,24 @@ def test_one_hot_width_is_largest_value_plus_one(spark):
     enc = features.fit_one_hot(df, "label", "vec")
     got = [r["vec"].toArray().tolist() for r in enc.transform(df.withColumn("label", F.col("label").cast("double"))).collect()]
     assert got == [[1, 0, 0, 0], [0, 0, 0, 1]]
+
+
+def test_column_selection_helpers(spark):
+    from tablelearn.operators import columns
+
+    df = spark.createDataFrame([(1, 2, 3, 4)], "Key long, a int, B int, y int")
+    assert columns.select_columns(df, ["y", "a"]).columns == ["y", "a"]
+    assert columns.exclude_columns(df, ["b", "a", "nope"]).columns == ["Key", "B", "y"]
+    assert columns.slice_columns(df, 1, 3).columns == ["a", "B"]
+    assert columns.feature_columns(df, exclude=["Key"]) == ["a", "B"]
+    assert [r["a"] for r in columns.preview(spark.range(50).withColumnRenamed("id", "a"), "a", 3)] == [0, 1, 2]
+    assert columns.union_parts(df, df).count() == 2
+
+
+def test_local_frame_names_become_strings(spark):
+    import pandas as pd
+
+    from tablelearn.sources.frames import from_local_frame
+
+    df = from_local_frame(spark, pd.DataFrame({0: [1.0], 1: [2.0], "label": [3]}))
+    assert df.columns == ["0", "1", "label"]
