@@ -38,16 +38,30 @@ def flag_rows(
     ``repeated_row`` ahead of the other reasons.  Rows without a reason are
     left out.
     """
-    own = reasons_array(checks)
     if not repeated:
-        judged = df.withColumn("reasons", own)
+        judged = df.withColumn("reasons", reasons_array(checks))
         return judged.filter(F.size("reasons") > 0).select(*output, "reasons")
-    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    judged = counted.withColumn("_own", own)
+    return flag_counted(count_copies(df), checks, output)
+
+
+COPIES = "_copies"
+
+
+def count_copies(df: DataFrame) -> DataFrame:
+    """Distinct rows with the number of stored copies in ``_copies``."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES))
+
+
+def flag_counted(
+    counted: DataFrame, checks: Sequence[tuple[str, Column]], output: Sequence[str | Column]
+) -> DataFrame:
+    """``flag_rows`` over distinct rows that carry their copy count, so a job
+    that also needs the distinct rows shuffles the table only once."""
+    judged = counted.withColumn("_own", reasons_array(checks))
     first = judged.filter(F.size("_own") > 0).select(*output, F.col("_own").alias("reasons"))
     later = (
-        judged.filter(F.col("_copies") > 1)
+        judged.filter(F.col(COPIES) > 1)
         .select(*output, F.concat(F.array(F.lit(REPEATED)), F.col("_own")).alias("reasons"),
-                (F.col("_copies") - 1).alias("_n"))
+                (F.col(COPIES) - 1).alias("_n"))
     )
     return first.unionByName(replicate_rows(later, "_n").drop("_n"))

@@ -36,14 +36,18 @@ def tracts(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "tracts")
 
 
-def usable_tracts(raw: DataFrame) -> DataFrame:
-    """Distinct tracts whose features and label are all present and not NaN."""
-    types = {f.name: f.dataType for f in raw.schema.fields}
+def _usable(types: dict):
     ok = None
     for c in COLUMNS:
         cond = ~_bad(c, types[c])
         ok = cond if ok is None else ok & cond
-    return dedup.distinct_by_key(raw, KEY).filter(ok)
+    return ok
+
+
+def usable_tracts(raw: DataFrame) -> DataFrame:
+    """Distinct tracts whose features and label are all present and not NaN."""
+    types = {f.name: f.dataType for f in raw.schema.fields}
+    return dedup.distinct_by_key(raw, KEY).filter(_usable(types))
 
 
 def with_part(df: DataFrame) -> DataFrame:
@@ -108,6 +112,11 @@ def holdout_predictions(spark: SparkSession, base: str) -> DataFrame:
 def quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Stored rows the regression cannot use, with reasons and bad columns."""
     raw = tracts(spark, base)
+    checks, output = _row_checks(raw)
+    return validation.flag_rows(raw, checks, output).select(KEY, "reasons", "bad_columns")
+
+
+def _row_checks(raw: DataFrame):
     types = {f.name: f.dataType for f in raw.schema.fields}
     features_null = [F.col(c).isNull() for c in TRACT_FEATURES]
     features_nan = [F.isnan(c) for c in TRACT_FEATURES if isinstance(types[c], T.DoubleType)]
@@ -119,9 +128,7 @@ def quarantine(spark: SparkSession, base: str) -> DataFrame:
     bad_columns = F.filter(
         F.array(*[F.when(_bad(c, types[c]), F.lit(c)) for c in sorted(COLUMNS)]), lambda x: x.isNotNull()
     )
-    return validation.flag_rows(raw, checks, [KEY, bad_columns.alias("bad_columns")]).select(
-        KEY, "reasons", "bad_columns"
-    )
+    return checks, [KEY, bad_columns.alias("bad_columns")]
 
 
 def _any(conds):
@@ -141,10 +148,20 @@ def value_regression(spark: SparkSession, base: str) -> DataFrame:
     """The regression job: quarantine unusable rows, fit on 70%, save the
     weights, score the other 30% and write the metrics row."""
     out = run_dir(spark, "housing_value_regression", base)
-    quarantine(spark, base).write.parquet(f"{out}/quarantine")
-    model = fit(spark, base)
+    raw = tracts(spark, base)
+    # One shuffle: distinct rows with their copy counts feed both the
+    # quarantine and the model, read back from storage.
+    validation.count_copies(raw).write.parquet(f"{out}/distinct_rows")
+    counted = spark.read.parquet(f"{out}/distinct_rows")
+    checks, output = _row_checks(raw)
+    validation.flag_counted(counted, checks, output).select(KEY, "reasons", "bad_columns").write.parquet(
+        f"{out}/quarantine"
+    )
+    types = {f.name: f.dataType for f in raw.schema.fields}
+    rows = with_part(counted.filter(_usable(types)).drop(validation.COPIES))
+    model = fit_least_squares(rows.filter(F.col("part") == "train"), TRACT_FEATURES, LABEL)
     model.save(spark, f"{out}/model")
-    test = scored(spark, base, model).filter(F.col("part") == "test")
+    test = rows.filter(F.col("part") == "test").select(KEY, LABEL, model.prediction().alias("prediction"))
     m = metrics.regression_metrics(test, LABEL, "prediction")
     row = m.select(
         F.lit(model.rows).cast("long").alias("train_rows"),

@@ -168,16 +168,19 @@ def latest_reports(raw: DataFrame) -> DataFrame:
     return latest(raw, columns=[KEY, "category", "descript", "pddistrict", ORDER])
 
 
-def fit_classifier(raw: DataFrame, vocabulary_from: str = "all") -> tuple[TextClassifier, DataFrame]:
-    """Fit the text classifier; returns it and the labelled, split reports.
+def fit_classifier(raw: DataFrame, out: str, vocabulary_from: str = "all") -> tuple[TextClassifier, DataFrame]:
+    """Fit the text classifier; returns it and the latest reports with their part.
 
     ``vocabulary_from`` is ``"all"`` (every labelled incident) or ``"train"``
     (training incidents only, so hold-out text cannot leak into features).
-    The label index is always fitted on every labelled incident.
+    The label index is always fitted on every labelled incident.  The latest
+    reports feed the vocabulary, the label index, training and scoring, so
+    they are written once under ``out`` and read back rather than
+    re-aggregated from the raw table each time.
     """
-    # The latest reports feed the vocabulary, the label index, training and
-    # scoring; keep them instead of re-aggregating the raw table four times.
-    reports = with_part(latest_reports(raw)).persist()
+    spark = raw.sparkSession
+    with_part(latest_reports(raw)).write.parquet(f"{out}/latest_reports")
+    reports = spark.read.parquet(f"{out}/latest_reports")
     docs = labelled(reports.withColumn("label_text", label_text("category")).withColumn(
         "filtered", filtered_tokens("descript")))
     vocab_docs = docs if vocabulary_from == "all" else docs.filter(F.col("part") == "train")
@@ -194,8 +197,8 @@ def fit_classifier(raw: DataFrame, vocabulary_from: str = "all") -> tuple[TextCl
     return clf, reports
 
 
-def holdout_scored(raw: DataFrame, vocabulary_from: str = "all") -> tuple[TextClassifier, DataFrame]:
-    clf, reports = fit_classifier(raw, vocabulary_from)
+def holdout_scored(raw: DataFrame, out: str, vocabulary_from: str = "all") -> tuple[TextClassifier, DataFrame]:
+    clf, reports = fit_classifier(raw, out, vocabulary_from)
     test = reports.filter(F.col("part") == "test")
     scored = clf.predict(test).filter(F.col("label_text").isNotNull())
     return clf, scored.select(
@@ -221,8 +224,9 @@ def category_classifier(spark: SparkSession, base: str) -> DataFrame:
     weighted recall."""
     out = run_dir(spark, "incident_category_classifier", base)
     raw = incidents(spark, base)
-    latest_reports(raw).filter(label_text("category").isNull()).write.parquet(f"{out}/quarantine")
-    clf, preds = holdout_scored(raw)
+    clf, preds = holdout_scored(raw, out)
+    staged = spark.read.parquet(f"{out}/latest_reports")
+    staged.filter(label_text("category").isNull()).drop("u", "part").write.parquet(f"{out}/quarantine")
     clf.save(f"{out}/classifier")
     preds.write.parquet(f"{out}/holdout_predictions")
     preds = spark.read.parquet(f"{out}/holdout_predictions")
@@ -233,7 +237,7 @@ def category_classifier(spark: SparkSession, base: str) -> DataFrame:
 def text_classifier_train_vocab(spark: SparkSession, base: str) -> DataFrame:
     """The text job with the vocabulary fitted on training incidents only."""
     out = run_dir(spark, "incident_text_classifier_train_vocab", base)
-    clf, preds = holdout_scored(incidents(spark, base), vocabulary_from="train")
+    clf, preds = holdout_scored(incidents(spark, base), out, vocabulary_from="train")
     preds.write.parquet(f"{out}/holdout_predictions")
     return _metrics_row(clf, spark.read.parquet(f"{out}/holdout_predictions"))
 
@@ -241,14 +245,15 @@ def text_classifier_train_vocab(spark: SparkSession, base: str) -> DataFrame:
 def holdout_predictions(spark: SparkSession, base: str) -> DataFrame:
     """Hold-out predictions with the predicted category name and its probability."""
     out = run_dir(spark, "incident_holdout_predictions", base)
-    _, preds = holdout_scored(incidents(spark, base))
+    _, preds = holdout_scored(incidents(spark, base), out)
     preds.write.parquet(f"{out}/predictions")
     return spark.read.parquet(f"{out}/predictions")
 
 
 def confusion_counts(spark: SparkSession, base: str) -> DataFrame:
     """True against predicted category counts on the hold-out rows."""
-    _, preds = holdout_scored(incidents(spark, base))
+    out = run_dir(spark, "incident_confusion_counts", base)
+    _, preds = holdout_scored(incidents(spark, base), out)
     return metrics.confusion_counts(preds, "category", "predicted_category").select(
         F.col("label").alias("category"), F.col("prediction").alias("predicted_category"), "row_count"
     )
@@ -256,7 +261,8 @@ def confusion_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def class_report(spark: SparkSession, base: str) -> DataFrame:
     """Per-category hold-out support, predictions, precision and recall."""
-    _, preds = holdout_scored(incidents(spark, base))
+    out = run_dir(spark, "incident_class_report", base)
+    _, preds = holdout_scored(incidents(spark, base), out)
     conf = metrics.confusion_counts(preds, "category", "predicted_category")
     return metrics.class_report(conf).select(
         F.col("cls").alias("category"), "support", "predicted", "precision", "recall"
@@ -267,10 +273,11 @@ def batch_scoring(spark: SparkSession, base: str) -> DataFrame:
     """Every incident's latest report scored by the saved classifier."""
     out = run_dir(spark, "incident_batch_scoring", base)
     raw = incidents(spark, base)
-    clf, _ = fit_classifier(raw)
+    clf, _ = fit_classifier(raw, out)
     clf.save(f"{out}/classifier")
     loaded = TextClassifier.load(f"{out}/classifier")
-    scored = loaded.predict(latest_reports(raw)).select(
+    reports = spark.read.parquet(f"{out}/latest_reports").drop("u", "part")
+    scored = loaded.predict(reports).select(
         KEY, F.col("label_text").alias("category"), "predicted_category", "probability"
     )
     scored.write.parquet(f"{out}/predictions")
@@ -280,7 +287,7 @@ def batch_scoring(spark: SparkSession, base: str) -> DataFrame:
 def logistic_fit(spark: SparkSession, base: str) -> DataFrame:
     """Coefficient matrix of the fitted model in long form: one row per
     (category, term) plus one ``intercept`` row per category."""
-    clf, _ = fit_classifier(incidents(spark, base))
+    clf, _ = fit_classifier(incidents(spark, base), run_dir(spark, "incident_logistic_fit", base))
     vocab = list(clf.stages.stages[1].vocabulary)
     coef = clf.model.coefficientMatrix.toArray()
     intercepts = clf.model.interceptVector.toArray()

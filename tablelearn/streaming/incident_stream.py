@@ -225,7 +225,7 @@ def stream_scoring(spark: SparkSession, base: str) -> DataFrame:
     """Fit and save the classifier on the stored reports, then load it once
     and score the report stream with it."""
     out = run_dir(spark, "incident_stream_scoring", base)
-    clf, _ = batch_jobs.fit_classifier(batch_jobs.incidents(spark, base))
+    clf, _ = batch_jobs.fit_classifier(batch_jobs.incidents(spark, base), out)
     clf.save(f"{out}/classifier")
     loaded = TextClassifier.load(f"{out}/classifier")
     run_available(start_scoring(read_stream(spark, base, "incidents"), loaded, out))

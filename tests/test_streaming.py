@@ -109,7 +109,7 @@ def test_stream_scoring_equals_batch_scoring_with_the_same_model(spark, arriving
     src, release = arriving
     base = data_dir("odd")
     out = tempfile.mkdtemp(prefix="score-", dir="/tmp")
-    clf, _ = incidents.fit_classifier(incidents.incidents(spark, base))
+    clf, _ = incidents.fit_classifier(incidents.incidents(spark, base), out)
     clf.save(f"{out}/classifier")
     loaded = incidents.TextClassifier.load(f"{out}/classifier")
 
