@@ -239,3 +239,16 @@ def forest_classifier(spark: SparkSession, base: str) -> DataFrame:
     model.write().save(f"{out}/model")
     preds = model.transform(table.filter(F.col("split") == "test").withColumn("label", F.col("label").cast("double")))
     return _accuracy_row(spark, table, preds)
+
+
+def confusion_counts(spark: SparkSession, base: str) -> DataFrame:
+    """True against predicted digit counts on the test split for the
+    multinomial logistic classifier."""
+    out = run_dir(spark, "digit_confusion_counts", base)
+    table = build_training_table(spark, base, out)
+    model = fit_logistic(table)
+    test = table.filter(F.col("split") == "test").select("label", "features")
+    preds = model.transform(test.withColumn("label", F.col("label").cast("double")))
+    return preds.groupBy(
+        F.col("label").cast("int").alias("label"), F.col("prediction").cast("int").alias("prediction")
+    ).agg(F.count(F.lit(1)).alias("row_count"))

@@ -16,7 +16,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import IndexToString, SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -525,3 +525,16 @@ def csv_ingest(spark: SparkSession, csv_paths: str | list[str], out: str) -> Dat
     bad.write.parquet(f"{out}/quarantine")
     good.write.parquet(f"{out}/incidents")
     return spark.read.parquet(f"{out}/incidents")
+
+
+def category_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Incidents per category within each district and year of the latest
+    labelled reports, with the category's share of that district-year; a
+    drift check before retraining the text classifier."""
+    docs = latest(incidents(spark, base), columns=[KEY, "dates", "category", "pddistrict", ORDER])
+    rows = docs.filter(F.col("dates").isNotNull()).select(
+        "pddistrict", F.year("dates").alias("year"), label_text("category").alias("category")
+    ).filter(F.col("category").isNotNull())
+    counts = rows.groupBy("pddistrict", "year", "category").agg(F.count(F.lit(1)).alias("incidents"))
+    total = F.sum("incidents").over(Window.partitionBy("pddistrict", "year"))
+    return counts.withColumn("share", F.col("incidents") / total)

@@ -281,3 +281,13 @@ def logistic_fit(spark: SparkSession, base: str) -> DataFrame:
     rows = [(f, float(w)) for f, w in zip(FEATURES, model.coefficients.toArray())]
     rows.append(("intercept", float(model.intercept)))
     return spark.createDataFrame(rows, "term string, weight double")
+
+
+def forest_feature_importance(spark: SparkSession, base: str) -> DataFrame:
+    """Importance of each of the six features in the forest fitted on all
+    usable passengers (mean impurity decrease, normalised to sum to 1)."""
+    kept = usable(distinct_passengers(passengers(spark, base)))
+    model = fit_forest(kept).stages[-1]
+    values = model.featureImportances.toArray()
+    rows = [(f, float(v)) for f, v in zip(FEATURES, values)]
+    return spark.createDataFrame(rows, "feature string, importance double")

@@ -218,3 +218,18 @@ def test_digit_classifiers_beat_majority(spark, sf01):
     preds = digits.holdout_predictions(spark, sf01)
     acc = preds.filter(F.col("prediction") == F.col("label")).count() / preds.count()
     assert acc == pytest.approx(lr["accuracy"])
+
+
+def test_forest_feature_importances_sum_to_one(spark, odd):
+    rows = passengers.forest_feature_importance(spark, odd).collect()
+    assert [r["feature"] for r in rows] == passengers.FEATURES
+    assert all(r["importance"] >= 0 for r in rows)
+    assert sum(r["importance"] for r in rows) == pytest.approx(1.0)
+
+
+def test_digit_confusion_counts_match_accuracy(spark, sf01):
+    conf = digits.confusion_counts(spark, sf01).collect()
+    acc = digits.logistic_classifier(spark, sf01).first()
+    n = sum(r["row_count"] for r in conf)
+    assert n == acc["test_rows"]
+    assert sum(r["row_count"] for r in conf if r["label"] == r["prediction"]) / n == pytest.approx(acc["accuracy"])
