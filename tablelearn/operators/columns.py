@@ -36,10 +36,14 @@ def feature_columns(df: DataFrame, label: str | None = None, exclude: Sequence[s
     return [c for c in df.columns if c not in skip]
 
 
-def preview(df: DataFrame, key: str, n: int = 20) -> list:
-    """The first ``n`` rows in key order.  Spark plans this as a top-k: each
-    task keeps its best ``n`` rows, so no full sort happens."""
-    return df.orderBy(key).limit(n).collect()
+def preview(df: DataFrame, key: str, n: int = 20, show: bool = True) -> list:
+    """The first ``n`` rows in key order, printed as a table when ``show``.
+    Spark plans this as a top-k: each task keeps its best ``n`` rows, so no
+    full sort happens."""
+    rows = df.orderBy(key).limit(n).collect()
+    if show:
+        df.sparkSession.createDataFrame(rows, df.schema).show(n, truncate=False)
+    return rows
 
 
 def union_parts(*parts: DataFrame) -> DataFrame:

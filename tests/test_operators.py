@@ -220,7 +220,7 @@ def test_column_selection_helpers(spark):
     assert columns.exclude_columns(df, ["b", "a", "nope"]).columns == ["Key", "B", "y"]
     assert columns.slice_columns(df, 1, 3).columns == ["a", "B"]
     assert columns.feature_columns(df, exclude=["Key"]) == ["a", "B"]
-    assert [r["a"] for r in columns.preview(spark.range(50).withColumnRenamed("id", "a"), "a", 3)] == [0, 1, 2]
+    assert [r["a"] for r in columns.preview(spark.range(50).withColumnRenamed("id", "a"), "a", 3, show=False)] == [0, 1, 2]
     assert columns.union_parts(df, df).count() == 2
 
 
@@ -231,3 +231,37 @@ def test_local_frame_names_become_strings(spark):
 
     df = from_local_frame(spark, pd.DataFrame({0: [1.0], 1: [2.0], "label": [3]}))
     assert df.columns == ["0", "1", "label"]
+
+
+def test_csv_round_trip_keeps_null_empty_and_awkward_text(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from tablelearn.sources import csv as csv_io
+
+    # Made-up rows with the characters a CSV writer tends to lose.
+    rows = [
+        (1, None, None), (2, "", 0.0), (3, "  padded  ", -1.5), (4, 'say "hi", twice', 2.0),
+        (5, "line one\nline two\r\n", None), (6, "tab\tand ünïcödé", float("nan")), (7, "\\N", 1e-300),
+    ]
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("s", T.StringType()),
+                           T.StructField("v", T.DoubleType())])
+    df = spark.createDataFrame(rows, schema)
+    csv_io.write_csv(df.repartition(3), str(tmp_path / "out"))
+    back = csv_io.read_typed_csv(spark, str(tmp_path / "out"), schema)
+    norm = lambda r: (r[0], r[1], "nan" if isinstance(r[2], float) and r[2] != r[2] else r[2])
+    assert sorted(map(norm, back.collect())) == sorted(map(norm, rows))
+
+
+def test_typed_csv_sets_aside_malformed_records(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from tablelearn.sources import csv as csv_io
+
+    path = tmp_path / "in.csv"
+    path.write_text('id,v\n1,2.5\nx,3\n2,"oops\n3,4.0,extra\n')
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("v", T.DoubleType())])
+    parsed = csv_io.read_typed_csv(spark, str(path), schema, with_rejects=True)
+    parsed.write.parquet(str(tmp_path / "parsed"))
+    good, bad = csv_io.split_rejects(spark.read.parquet(str(tmp_path / "parsed")))
+    assert [tuple(r) for r in good.collect()] == [(1, 2.5)]
+    assert bad.count() >= 1
