@@ -19,6 +19,14 @@ def distinct_by_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
     return df.dropDuplicates(keys)
 
 
+def count_by_key(df: DataFrame, key: str, count_name: str = "_copies") -> DataFrame:
+    """One row per key with its number of stored copies, for tables where rows
+    with an equal key are exact copies.  The result is hash-partitioned by the
+    key, so a later join on the key needs no further shuffle of this side."""
+    others = [c for c in df.columns if c != key]
+    return df.groupBy(key).agg(*[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias(count_name))
+
+
 def latest_per_key(
     df: DataFrame,
     key: str,

@@ -78,18 +78,6 @@ def label_attach(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def training_rows(imgs: DataFrame, labels: DataFrame, encoder: OneHotEncoderModel) -> DataFrame:
-    """Usable labelled images with pixels, label, feature vector and one-hot label."""
-    joined = pixel_rows(imgs).join(labels, KEY)
-    with_vec = joined.withColumn("features", array_to_vector("pixels"))
-    coded = encoder.transform(with_vec.withColumn("_label", F.col("label").cast("double"))
-                              .withColumnRenamed("label", "_int_label")
-                              .withColumnRenamed("_label", "label"))
-    return coded.select(
-        KEY, "split", "pixels", F.col("_int_label").alias("label"), "features", "label_vec"
-    )
-
-
 def image_checks(labelled: F.Column) -> list:
     image = F.col("image")
     return [
@@ -101,18 +89,56 @@ def image_checks(labelled: F.Column) -> list:
     ]
 
 
-def rejected_images(spark: SparkSession, base: str) -> DataFrame:
-    """Every stored image row with a problem, plus labels naming no image."""
-    raw = read_table(spark, base, "digit_images")
-    label_ids = label_table(spark, base).select(KEY, F.lit(True).alias("_labelled"))
-    tagged = raw.join(label_ids, KEY, "left").withColumn("_labelled", F.coalesce("_labelled", F.lit(False)))
-    flagged = validation.flag_rows(tagged, image_checks(F.col("_labelled")), [KEY])
-    orphans = label_ids.join(raw.select(KEY), KEY, "left_anti").select(
+def inventory(spark: SparkSession, base: str) -> DataFrame:
+    """Every stored image id with its copy count, next to every label.
+
+    Images are counted per id (copies share an id), labels are made distinct,
+    and the two meet in one full outer join on the id; both sides are already
+    partitioned by the id, so the image table is shuffled once.  Label-only
+    rows have a NULL ``_copies``.
+    """
+    imgs = dedup.count_by_key(read_table(spark, base, "digit_images"), KEY)
+    return imgs.join(label_table(spark, base), KEY, "full_outer")
+
+
+def rejected_from(inv: DataFrame) -> DataFrame:
+    """Quarantine rows: flagged stored images (one per stored copy) and labels naming no image."""
+    stored = inv.filter(F.col(validation.COPIES).isNotNull())
+    checks = image_checks(F.col("label").isNotNull())
+    flagged = validation.flag_counted(stored, checks, [KEY])
+    orphans = inv.filter(F.col(validation.COPIES).isNull()).select(
         KEY, F.array(F.lit("orphan_label")).alias("reasons")
     )
     return flagged.unionByName(orphans)
 
 
+def training_from(inv: DataFrame, encoder: OneHotEncoderModel) -> DataFrame:
+    """Usable labelled images with pixels, label, feature vector and one-hot label."""
+    usable = inv.filter(
+        F.col(validation.COPIES).isNotNull() & F.col("label").isNotNull() & images.is_valid_image(F.col("image"))
+    )
+    rows = usable.select(KEY, "split", images.scaled_pixels(F.col("image")).alias("pixels"), "label")
+    return encode(rows.withColumn("features", array_to_vector("pixels")), encoder)
+
+
+def encode(rows: DataFrame, encoder: OneHotEncoderModel) -> DataFrame:
+    coded = encoder.transform(
+        rows.withColumnRenamed("label", "_int_label").withColumn("label", F.col("_int_label").cast("double"))
+    )
+    return coded.select(KEY, "split", "pixels", F.col("_int_label").alias("label"), "features", "label_vec")
+
+
+def training_rows(imgs: DataFrame, labels: DataFrame, encoder: OneHotEncoderModel) -> DataFrame:
+    """Training rows from already validated images and a label table."""
+    joined = pixel_rows(imgs).join(labels, KEY)
+    return encode(joined.withColumn("features", array_to_vector("pixels")), encoder)
+
+
+def rejected_images(spark: SparkSession, base: str) -> DataFrame:
+    """Every stored image row with a problem, plus labels naming no image."""
+    return rejected_from(inventory(spark, base))
+
+
 def image_validation(spark: SparkSession, base: str) -> DataFrame:
     """Quarantine table of rejected images, with reasons."""
     out = run_dir(spark, "digit_image_validation", base)
@@ -123,13 +149,16 @@ def image_validation(spark: SparkSession, base: str) -> DataFrame:
 def build_training_table(spark: SparkSession, base: str, out: str) -> DataFrame:
     """Validate, quarantine rejects, and write the training table under ``out``.
 
-    The table depends only on the input, so a rerun writes the same rows.
+    The inventory is written once and both outputs are read from it, so the
+    image table is scanned and shuffled once.  The table depends only on the
+    input, so a rerun writes the same rows.
     """
-    labels = label_table(spark, base)
-    rejected_images(spark, base).write.parquet(f"{out}/quarantine")
-    encoder = label_one_hot_encoder(labels)
+    inventory(spark, base).write.parquet(f"{out}/inventory")
+    inv = spark.read.parquet(f"{out}/inventory")
+    rejected_from(inv).write.parquet(f"{out}/quarantine")
+    encoder = label_one_hot_encoder(inv.filter(F.col("label").isNotNull()).select(KEY, "label"))
     encoder.write().save(f"{out}/label_encoder")
-    training_rows(image_table(spark, base), labels, encoder).write.parquet(f"{out}/training")
+    training_from(inv, encoder).write.parquet(f"{out}/training")
     return spark.read.parquet(f"{out}/training")
 
 
