@@ -428,7 +428,8 @@ def address_distinct_approx(spark: SparkSession, base: str) -> DataFrame:
 def distinct_terms_approx(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct description terms per district and overall."""
     docs = documents(incidents(spark, base))
-    terms = docs.select("pddistrict", F.explode("filtered").alias("term"))
+    # explode_outer keeps districts whose descriptions have no terms (count 0).
+    terms = docs.select("pddistrict", F.explode_outer("filtered").alias("term"))
     per_district = profiles.distinct_estimate(terms.filter(F.col("pddistrict").isNotNull()), ["pddistrict"], "term")
     overall = profiles.distinct_estimate(terms, [], "term").select(
         F.lit(None).cast("string").alias("pddistrict"), "rows", "distinct"

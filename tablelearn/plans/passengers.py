@@ -58,10 +58,12 @@ def gender_indexer(df: DataFrame, handle_invalid: str = "error"):
     )
 
 
-def prepare_stages(df: DataFrame) -> PipelineModel:
-    """Imputer, gender index and assembler fitted on ``df``."""
+def prepare_stages(df: DataFrame, handle_invalid: str = "error") -> PipelineModel:
+    """Imputer, gender index and assembler fitted on ``df``.  With
+    ``handle_invalid="keep"`` a gender unseen in ``df`` gets its own index
+    instead of failing, for scoring rows the stages were not fitted on."""
     imputer = features.fit_mean_imputer(df, "age", "age_imputed")
-    indexer = gender_indexer(df)
+    indexer = gender_indexer(df, handle_invalid=handle_invalid)
     return PipelineModel(stages=[imputer, indexer, features.assembler(FEATURES)])
 
 
@@ -153,9 +155,9 @@ def stable_layout(df: DataFrame) -> DataFrame:
     return df.repartition(n, KEY).sortWithinPartitions(KEY)
 
 
-def fit_forest(train: DataFrame) -> PipelineModel:
+def fit_forest(train: DataFrame, handle_invalid: str = "error") -> PipelineModel:
     """Imputer, gender index, assembler and forest fitted on ``train``."""
-    prep = prepare_stages(train)
+    prep = prepare_stages(train, handle_invalid)
     prepared = stable_layout(prep.transform(train).withColumn(LABEL, F.col(LABEL).cast("double")))
     model = forest().fit(prepared)
     return PipelineModel(stages=list(prep.stages) + [model])
@@ -236,7 +238,7 @@ def _holdout(spark: SparkSession, base: str) -> tuple[DataFrame, int, int]:
     df = sampling.assign_parts(usable(distinct_passengers(passengers(spark, base))), KEY)
     train = df.filter(F.col("part") == "train")
     test = df.filter(F.col("part") == "test")
-    model = fit_forest(train)
+    model = fit_forest(train, handle_invalid="keep")
     scored = score(model, test).select("score1", LABEL).persist()
     return scored, train.count(), scored.count()
 
