@@ -103,41 +103,53 @@ def stream_latest(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- daily category counts
 
-def _day_label(df: DataFrame) -> DataFrame:
-    return df.select(KEY, F.to_date("dates").alias("day"), label_text("category").alias("category"))
-
-
 def start_daily_counts(reports: DataFrame, out: str, available_now: bool = True) -> StreamingQuery:
     """Daily counts per category of each incident's latest report.
 
-    Every batch of updated incidents is compared with their previous state:
-    the old (day, category) loses one, the new one gains one.  The deltas are
-    appended to ``out/deltas`` and the state to ``out/changes``; counts are
-    their sums.  Late reports are never dropped.
+    The streaming aggregation keeps, per incident, the set of its distinct
+    reports, each tagged with the time of the micro-batch that brought it
+    (``current_timestamp`` is fixed per micro-batch and recorded with the
+    batch's offsets, so a replay sees the same value).  For every incident
+    updated by a batch, the newest report before the batch and the newest
+    report overall give a -1 and a +1 move; a correction moves the incident,
+    a late older report moves nothing, and nothing is ever dropped.  Each
+    batch's summed moves go to ``out/deltas``; counts are their sums.  The
+    work per batch depends only on the incidents it touches.
     """
     spark = reports.sparkSession
-    changes = BatchTable(spark, f"{out}/changes")
     deltas = BatchTable(spark, f"{out}/deltas")
+    tagged = reports.select(
+        KEY,
+        F.struct(
+            F.col(ORDER).alias("at"),
+            F.current_timestamp().alias("seen"),
+            F.to_date("dates").alias("day"),
+            label_text("category").alias("category"),
+        ).alias("report"),
+    )
+    state = tagged.groupBy(KEY).agg(F.collect_set("report").alias("reports"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        committed = {k: v for k, v in changes.complete().items() if k < batch_id}
-        new = _day_label(batch).withColumn("delta", F.lit(1))
-        parts = [new]
-        if committed:
-            earlier = spark.read.parquet(*[committed[k] for k in sorted(committed)])
-            earlier = earlier.join(batch.select(KEY), KEY, "left_semi")
-            old = _day_label(newest_per_key(earlier, KEY)).withColumn("delta", F.lit(-1))
-            parts.append(old)
-        moved = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        counted = moved.filter(F.col("day").isNotNull() & F.col("category").isNotNull()).groupBy(
-            "day", "category"
-        ).agg(F.sum("delta").cast("long").alias("delta"))
-        deltas.write(counted.filter(F.col("delta") != 0), batch_id)
-        changes.write(batch, batch_id)
-        batch.unpersist()
+        now = F.array_max(F.transform("reports", lambda r: r["seen"]))
+        before = F.filter("reports", lambda r: r["seen"] < now)
+        new = F.array_max("reports")
+        old = F.array_max(before)
+        moves = batch.select(
+            F.explode(
+                F.array(
+                    F.struct(new["day"].alias("day"), new["category"].alias("category"), F.lit(1).alias("delta")),
+                    F.struct(old["day"].alias("day"), old["category"].alias("category"), F.lit(-1).alias("delta")),
+                )
+            ).alias("m")
+        ).select("m.*")
+        summed = (
+            moves.filter(F.col("day").isNotNull() & F.col("category").isNotNull())
+            .groupBy("day", "category")
+            .agg(F.sum("delta").cast("long").alias("delta"))
+        )
+        deltas.write(summed.filter(F.col("delta") != 0), batch_id)
 
-    return _start(latest_state(reports), out, handle, mode="update", available_now=available_now)
+    return _start(state, out, handle, mode="update", available_now=available_now)
 
 
 def daily_counts_result(spark: SparkSession, out: str) -> DataFrame:
