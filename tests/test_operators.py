@@ -265,3 +265,20 @@ def test_typed_csv_sets_aside_malformed_records(spark, tmp_path):
     good, bad = csv_io.split_rejects(spark.read.parquet(str(tmp_path / "parsed")))
     assert [tuple(r) for r in good.collect()] == [(1, 2.5)]
     assert bad.count() >= 1
+
+
+def test_one_hot_rejects_negative_labels(spark):
+    import pytest
+
+    df = spark.createDataFrame([(1,), (-1,)], "label int")
+    with pytest.raises(Exception):
+        enc = features.fit_one_hot(df, "label", "vec")
+        enc.transform(df.withColumn("label", F.col("label").cast("double"))).collect()
+
+
+def test_mean_imputer_fails_without_known_values(spark):
+    import pytest
+
+    df = spark.createDataFrame([(None,), (float("nan"),)], "v double")
+    with pytest.raises(Exception):
+        features.fit_mean_imputer(df, "v", "o").transform(df).collect()
