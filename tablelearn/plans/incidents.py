@@ -442,47 +442,39 @@ def distinct_terms_approx(spark: SparkSession, base: str) -> DataFrame:
 STATE_COLUMNS = [f.name for f in INCIDENTS.fields]
 
 
-def merge_latest(target: DataFrame | None, reports: DataFrame) -> DataFrame:
-    """Merge report rows into a current-state table keyed by incident_id.
-
-    The state keeps each incident's latest row and the set of distinct
-    ``reported_at`` values seen, so merging the same rows again, in any order
-    or batches, changes nothing.
-    """
-    incoming = reports.groupBy(KEY).agg(
-        F.max(F.struct(ORDER, *[c for c in STATE_COLUMNS if c not in (KEY, ORDER)])).alias("_latest"),
-        F.collect_set(ORDER).alias("seen"),
-    )
-    incoming = incoming.select(
-        KEY, *[F.col(f"_latest.{c}").alias(c) for c in STATE_COLUMNS if c != KEY], "seen"
+def merge_reports(target: DataFrame | None, reports: DataFrame) -> DataFrame:
+    """Distinct reports (one row per ``(incident_id, reported_at)``) after
+    merging ``reports`` into ``target``.  Merging the same rows again, in any
+    order or batches, gives the same table."""
+    rows = reports.select(*STATE_COLUMNS)
+    both = rows if target is None else target.select(*STATE_COLUMNS).unionByName(rows)
+    return dedup.distinct_by_key(both, [KEY, ORDER])
+
+
+def current_view(distinct_reports: DataFrame) -> DataFrame:
+    """One row per incident: its latest report and the number of distinct report times."""
+    return latest(distinct_reports, columns=STATE_COLUMNS, count_name="report_count").select(
+        *STATE_COLUMNS, F.col("report_count").cast("long")
     )
-    if target is None:
-        return incoming
-    both = target.select(*STATE_COLUMNS, "seen").unionByName(incoming)
-    merged = both.groupBy(KEY).agg(
-        F.max(F.struct(ORDER, *[c for c in STATE_COLUMNS if c not in (KEY, ORDER)])).alias("_latest"),
-        F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen"),
-    )
-    return merged.select(KEY, *[F.col(f"_latest.{c}").alias(c) for c in STATE_COLUMNS if c != KEY], "seen")
-
-
-def current_view(state: DataFrame) -> DataFrame:
-    return state.select(*STATE_COLUMNS, F.size("seen").cast("long").alias("report_count"))
 
 
 def upsert(spark: SparkSession, target_dir: str, reports: DataFrame) -> str:
-    """Merge ``reports`` into the versioned table under ``target_dir``.
+    """Merge ``reports`` into the versioned current-state table under ``target_dir``.
 
-    Each merge writes a new numbered version next to the old ones; a version
-    counts only once Spark's commit marker is in place, so a stopped run
-    resumes from the last complete version without losing or doubling rows.
+    Each merge writes a new numbered version holding the distinct reports
+    (``reports/``) and the keyed current state derived from them
+    (``current/``).  A version counts only once both are committed, so a
+    stopped run resumes from the last complete version without losing or
+    doubling rows.  Returns the folder of the new current-state table.
     """
     version = _latest_version(spark, target_dir)
-    target = None if version is None else spark.read.parquet(f"{target_dir}/v{version:06d}")
+    target = None if version is None else spark.read.parquet(f"{target_dir}/v{version:06d}/reports")
     nxt = 0 if version is None else version + 1
     path = f"{target_dir}/v{nxt:06d}"
-    merge_latest(target, reports).write.mode("overwrite").parquet(path)
-    return path
+    merge_reports(target, reports).write.mode("overwrite").parquet(f"{path}/reports")
+    merged = spark.read.parquet(f"{path}/reports")
+    current_view(merged).write.mode("overwrite").parquet(f"{path}/current")
+    return f"{path}/current"
 
 
 def _latest_version(spark: SparkSession, target_dir: str) -> int | None:
@@ -496,7 +488,8 @@ def _latest_version(spark: SparkSession, target_dir: str) -> int | None:
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if name.startswith("v") and name[1:].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "current/_SUCCESS")
+            if fs.exists(done):
                 versions.append(int(name[1:]))
     return max(versions) if versions else None
 
@@ -504,8 +497,7 @@ def _latest_version(spark: SparkSession, target_dir: str) -> int | None:
 def latest_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Current-state table after merging all reports into an empty target."""
     out = run_dir(spark, "incident_latest_upsert", base)
-    path = upsert(spark, f"{out}/current", incidents(spark, base))
-    return current_view(spark.read.parquet(path))
+    return spark.read.parquet(upsert(spark, f"{out}/state", incidents(spark, base)))
 
 
 # ---------------------------------------------------------------- CSV round trip

@@ -64,11 +64,15 @@ def stream_ingest(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- current state
 
 def latest_state(reports: DataFrame) -> DataFrame:
-    """Streaming aggregation: latest report and the distinct report times per incident."""
+    """Streaming aggregation: each incident's latest report and its number of
+    distinct report times.  Re-sent copies are dropped first (that state is
+    keyed by incident and report time, so one busy incident spreads over
+    tasks), which leaves one struct and one count of state per incident."""
     others = [c for c in STATE_COLUMNS if c not in (KEY, ORDER)]
-    return reports.groupBy(KEY).agg(
-        F.max(F.struct(ORDER, *others)).alias("_latest"), F.collect_set(ORDER).alias("seen")
-    ).select(KEY, *[F.col(f"_latest.{c}").alias(c) for c in STATE_COLUMNS if c != KEY], "seen")
+    distinct = reports.dropDuplicates([KEY, ORDER])
+    return distinct.groupBy(KEY).agg(
+        F.max(F.struct(ORDER, *others)).alias("_latest"), F.count(F.lit(1)).alias("report_count")
+    ).select(KEY, *[F.col(f"_latest.{c}").alias(c) for c in STATE_COLUMNS if c != KEY], "report_count")
 
 
 def start_latest(reports: DataFrame, out: str, available_now: bool = True) -> StreamingQuery:
@@ -92,7 +96,7 @@ def newest_per_key(changes: DataFrame, key: str) -> DataFrame:
 
 def latest_result(spark: SparkSession, out: str) -> DataFrame:
     state = newest_per_key(BatchTable(spark, f"{out}/changes").read(), KEY)
-    return batch_jobs.current_view(state)
+    return state.select(*STATE_COLUMNS, F.col("report_count").cast("long"))
 
 
 def stream_latest(spark: SparkSession, base: str) -> DataFrame:
@@ -118,7 +122,9 @@ def start_daily_counts(reports: DataFrame, out: str, available_now: bool = True)
     """
     spark = reports.sparkSession
     deltas = BatchTable(spark, f"{out}/deltas")
-    tagged = reports.select(
+    # Copies re-sent in later batches are dropped first, so the set holds each
+    # distinct report of an incident once.
+    tagged = reports.dropDuplicates([KEY, ORDER]).select(
         KEY,
         F.struct(
             F.col(ORDER).alias("at"),

@@ -162,4 +162,4 @@ def test_upsert_is_idempotent_and_order_free(spark, odd):
     incidents.upsert(spark, f"{root}/t", b)
     incidents.upsert(spark, f"{root}/t", a)
     last = incidents.upsert(spark, f"{root}/t", raw)
-    assert_same(incidents.current_view(spark.read.parquet(last)), odd, oracle_queries()["incident_latest_upsert"])
+    assert_same(spark.read.parquet(last), odd, oracle_queries()["incident_latest_upsert"])
