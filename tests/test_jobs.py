@@ -233,3 +233,67 @@ def test_digit_confusion_counts_match_accuracy(spark, sf01):
     n = sum(r["row_count"] for r in conf)
     assert n == acc["test_rows"]
     assert sum(r["row_count"] for r in conf if r["label"] == r["prediction"]) / n == pytest.approx(acc["accuracy"])
+
+
+def test_incident_logistic_fit_reproduces_the_model_scores(spark, sf001):
+    from tablelearn.session import run_dir
+
+    base = sf001
+    weights = incidents.logistic_fit(spark, base).collect()
+    cats = sorted({(r["label_index"], r["category"]) for r in weights})
+    terms = sorted({(r["term_index"], r["term"]) for r in weights if r["term"] != "intercept"})
+    assert [i for i, _ in cats] == [float(i) for i in range(len(cats))]
+    assert [i for i, _ in terms] == list(range(len(terms)))
+    assert len(weights) == len(cats) * (len(terms) + 1)
+    coef = np.zeros((len(cats), len(terms)))
+    icpt = np.zeros(len(cats))
+    for r in weights:
+        if r["term"] == "intercept":
+            icpt[int(r["label_index"])] = r["weight"]
+        else:
+            coef[int(r["label_index"]), r["term_index"]] = r["weight"]
+    clf, reports = incidents.fit_classifier(incidents.incidents(spark, base), run_dir(spark, "test_logit", base))
+    # A second fit sums partition results in task completion order, so after 20
+    # iterations its scores agree closely but not bit for bit.
+    scored = clf.predict(reports.limit(200)).select("features", "prediction", "probability").collect()
+    agree = 0
+    for r in scored:
+        margins = coef @ r["features"].toArray() + icpt
+        p = np.exp(margins - margins.max())
+        p /= p.sum()
+        agree += int(np.argmax(p)) == int(r["prediction"])
+        assert p.max() == pytest.approx(r["probability"], abs=0.02)
+    assert agree >= 0.98 * len(scored)
+
+
+def test_passenger_forest_fit_returns_twenty_trees_of_depth_five(spark, sf001):
+    nodes = passengers.forest_fit(spark, sf001).collect()
+    trees = {}
+    for r in nodes:
+        trees.setdefault(r["tree_id"], {})[r["node_id"]] = r
+    assert sorted(trees) == list(range(20))
+    for tree in trees.values():
+        depth = {0: 0}
+        for nid in sorted(tree):
+            n = tree[nid]
+            if n["left_child"] is not None:
+                assert n["feature"] in passengers.FEATURES
+                assert (n["threshold"] is None) != (n["left_categories"] is None)
+                depth[n["left_child"]] = depth[n["right_child"]] = depth[nid] + 1
+        assert max(depth.values()) <= 5
+
+
+def test_fare_quantiles_rank_error(spark, odd):
+    q = passengers.fare_quantiles(spark, odd).collect()
+    rows = passengers.dedup.distinct_by_key(passengers.passengers(spark, odd), "passenger_id").collect()
+    by_class = {}
+    for r in rows:
+        if r["fare"] is not None and not math.isnan(r["fare"]):
+            by_class.setdefault(r["pclass"], []).append(r["fare"])
+    for r in q:
+        fares = sorted(by_class[r["pclass"]])
+        n = len(fares)
+        lo = fares.index(r["fare_q"]) + 1
+        hi = n - fares[::-1].index(r["fare_q"])
+        target = math.ceil(r["p"] * n)
+        assert lo - 0.01 * n <= target <= hi + 0.01 * n
