@@ -27,10 +27,7 @@ def assign_parts(
     part_col: str = "part",
 ) -> DataFrame:
     """Add the draw ``u`` of ``key`` and the part it falls in.  NULL keys are rejected."""
-    if df.schema[key].nullable:
-        df = df.withColumn(
-            key, F.when(F.col(key).isNotNull(), F.col(key)).otherwise(F.raise_error(F.lit(f"NULL {key}")))
-        )
+    df = _reject_null(df, key)
     u = unit_draw(F.col(key), seed)
     return df.withColumn(u_col, u).withColumn(part_col, part_of(F.col(u_col), list(weights), list(names)))
 
@@ -38,12 +35,22 @@ def assign_parts(
 def split(
     df: DataFrame, key: str, seed: int = SPLIT_SEED, weights: tuple[float, float] = (0.7, 0.3)
 ) -> tuple[DataFrame, DataFrame]:
-    """Train and test parts by the keyed draw: disjoint, complete and repeatable."""
+    """Train and test parts by the keyed draw: disjoint, complete and repeatable.
+    NULL keys are rejected rather than silently left out of both parts."""
+    df = _reject_null(df, key)
     u = unit_draw(F.col(key), seed)
     cut = weights[0] / float(sum(weights))
     return df.filter(u < cut), df.filter(u >= cut)
 
 
+def _reject_null(df: DataFrame, key: str) -> DataFrame:
+    if not df.schema[key].nullable:
+        return df
+    return df.withColumn(
+        key, F.when(F.col(key).isNotNull(), F.col(key)).otherwise(F.raise_error(F.lit(f"NULL {key}")))
+    )
+
+
 def sample_size(fraction: float, total: int) -> int:
     """ceil(fraction * total) in double precision; everything when fraction >= 1."""
     if fraction >= 1.0:

@@ -282,3 +282,11 @@ def test_mean_imputer_fails_without_known_values(spark):
     df = spark.createDataFrame([(None,), (float("nan"),)], "v double")
     with pytest.raises(Exception):
         features.fit_mean_imputer(df, "v", "o").transform(df).collect()
+
+
+def test_split_rejects_null_keys(spark):
+    import pytest
+
+    df = spark.createDataFrame([(1,), (None,)], "k long")
+    with pytest.raises(Exception):
+        sampling.split(df, "k")[0].collect()
