@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import keyword_only
+from pyspark.ml import Estimator
 from pyspark.ml.feature import (
     CountVectorizerModel,
     Imputer,
@@ -18,6 +20,9 @@ from pyspark.ml.feature import (
     StringIndexerModel,
     VectorAssembler,
 )
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasHandleInvalid, HasInputCol, HasOutputCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -122,3 +127,46 @@ def fit_one_hot(df: DataFrame, input_col: str, output_col: str):
 def assembler(input_cols: Sequence[str], output_col: str = "features") -> VectorAssembler:
     """Packs numeric columns into one vector in list order; NULL or NaN is an error."""
     return VectorAssembler(inputCols=list(input_cols), outputCol=output_col, handleInvalid="error")
+
+
+class StableVocabulary(Estimator, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Bag-of-words vocabulary estimator for a ``Pipeline``.
+
+    Like ``CountVectorizer`` (terms in at least ``minDF`` documents, the
+    ``vocabSize`` with the highest total count), but ties are broken by term
+    so the vocabulary does not change with partitioning.  Fitting returns a
+    standard ``CountVectorizerModel``.
+    """
+
+    minDF = Param(Params._dummy(), "minDF", "minimum number of documents a term must occur in",
+                  typeConverter=TypeConverters.toInt)
+    vocabSize = Param(Params._dummy(), "vocabSize", "maximum vocabulary size", typeConverter=TypeConverters.toInt)
+
+    @keyword_only
+    def __init__(self, *, inputCol=None, outputCol=None, minDF=5, vocabSize=10000):
+        super().__init__()
+        self._setDefault(minDF=5, vocabSize=10000)
+        self._set(**self._input_kwargs)
+
+    def _fit(self, dataset: DataFrame) -> CountVectorizerModel:
+        docs = dataset.select(F.monotonically_increasing_id().alias("_doc"), F.col(self.getInputCol()).alias("_t"))
+        vocab = fit_vocabulary(term_counts(docs, "_doc", "_t"), self.getOrDefault(self.minDF),
+                               self.getOrDefault(self.vocabSize))
+        return count_vectorizer(vocabulary_list(vocab), self.getInputCol(), self.getOutputCol())
+
+
+class FrequencyIndexer(Estimator, HasInputCol, HasOutputCol, HasHandleInvalid, DefaultParamsReadable,
+                       DefaultParamsWritable):
+    """String indexer estimator for a ``Pipeline``: values numbered from 0 by
+    falling count, ties by value.  Fitting returns a ``StringIndexerModel``."""
+
+    @keyword_only
+    def __init__(self, *, inputCol=None, outputCol=None, handleInvalid="error"):
+        super().__init__()
+        self._setDefault(handleInvalid="error")
+        self._set(**self._input_kwargs)
+
+    def _fit(self, dataset: DataFrame) -> StringIndexerModel:
+        table = frequency_index(dataset, self.getInputCol(), "_n", "_i")
+        return indexer_from_table(table, self.getInputCol(), "_i", self.getInputCol(), self.getOutputCol(),
+                                  handle_invalid=self.getOrDefault(self.handleInvalid))

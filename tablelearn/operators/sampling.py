@@ -43,6 +43,13 @@ def split(
     return df.filter(u < cut), df.filter(u >= cut)
 
 
+def random_split(df: DataFrame, weights: tuple[float, ...] = (0.7, 0.3), seed: int | None = None) -> list[DataFrame]:
+    """Spark's own ``randomSplit`` for tables without a key.  Part sizes are
+    approximate and, even with a seed, rows can change parts when the input
+    is partitioned differently; prefer ``split`` whenever a key exists."""
+    return df.randomSplit(list(weights), seed)
+
+
 def _reject_null(df: DataFrame, key: str) -> DataFrame:
     if not df.schema[key].nullable:
         return df

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import IndexToString, SQLTransformer
 from pyspark.ml.functions import vector_to_array
@@ -324,16 +324,20 @@ def majority_baseline(spark: SparkSession, base: str) -> DataFrame:
 
 
 def text_features(spark: SparkSession, base: str) -> DataFrame:
-    """Label index and term-count vector of every labelled incident, from
-    stages fitted on all of them and saved as one unit."""
+    """Label index and term-count vector of every labelled incident.  The
+    stages (prep, vocabulary, label index) are fitted in order as one
+    ``Pipeline`` on all labelled incidents and saved as one unit."""
     out = run_dir(spark, "incident_text_features", base)
     reports = latest_reports(incidents(spark, base))
-    docs = labelled(reports.withColumn("label_text", label_text("category")).withColumn(
-        "filtered", filtered_tokens("descript")))
-    stages, _, _ = fit_stages(docs, docs)
-    stages.write().save(f"{out}/stages")
+    labelled_reports = reports.filter(label_text("category").isNotNull())
+    pipeline = Pipeline(stages=[
+        SQLTransformer(statement=PREP_STATEMENT),
+        features.StableVocabulary(inputCol="filtered", outputCol="features", minDF=MIN_DF, vocabSize=VOCAB_SIZE),
+        features.FrequencyIndexer(inputCol="label_text", outputCol="label", handleInvalid="keep"),
+    ])
+    pipeline.fit(labelled_reports).write().save(f"{out}/stages")
     loaded = PipelineModel.load(f"{out}/stages")
-    table = loaded.transform(reports).filter(F.col("label_text").isNotNull()).select(KEY, "label", "features")
+    table = loaded.transform(labelled_reports).select(KEY, "label", "features")
     table.write.parquet(f"{out}/features")
     return spark.read.parquet(f"{out}/features")
 

@@ -290,3 +290,29 @@ def test_split_rejects_null_keys(spark):
     df = spark.createDataFrame([(1,), (None,)], "k long")
     with pytest.raises(Exception):
         sampling.split(df, "k")[0].collect()
+
+
+def test_pipeline_estimators_fit_stable_models(spark, tmp_path):
+    from pyspark.ml import Pipeline, PipelineModel
+
+    docs = [("a b b b", "x"), ("a b", "y"), ("a c c c c c c", "x"), ("", "z")]
+    df = spark.createDataFrame([(t.split(), c) for t, c in docs], "tokens array<string>, cls string")
+    pipe = Pipeline(stages=[
+        features.StableVocabulary(inputCol="tokens", outputCol="vec", minDF=2),
+        features.FrequencyIndexer(inputCol="cls", outputCol="idx"),
+    ])
+    model = pipe.fit(df.repartition(3))
+    model.write().save(str(tmp_path / "m"))
+    loaded = PipelineModel.load(str(tmp_path / "m"))
+    assert list(loaded.stages[0].vocabulary) == ["b", "a"]
+    assert list(loaded.stages[1].labels) == ["x", "y", "z"]
+    got = [(r["vec"].toArray().tolist(), r["idx"]) for r in loaded.transform(df).collect()]
+    assert got == [([3.0, 1.0], 0.0), ([1.0, 1.0], 1.0), ([0.0, 1.0], 0.0), ([0.0, 0.0], 2.0)]
+    unfitted = tmp_path / "p"
+    pipe.write().save(str(unfitted))
+    assert len(Pipeline.load(str(unfitted)).getStages()) == 2
+
+
+def test_random_split_covers_all_rows(spark):
+    a, b = sampling.random_split(spark.range(1000), (0.7, 0.3), seed=100)
+    assert a.count() + b.count() == 1000
