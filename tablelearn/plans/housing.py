@@ -191,3 +191,27 @@ def column_profile(spark: SparkSession, base: str) -> DataFrame:
 def value_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate percentiles of every feature and the label (rank error 1e-4 * n)."""
     return profiles.approx_quantiles(tracts(spark, base), COLUMNS, QUANTILE_PROBABILITIES, accuracy=10000)
+
+
+RESIDUAL_PROBABILITIES = [0.05, 0.25, 0.5, 0.75, 0.95]
+
+
+def residual_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Hold-out residuals (value minus prediction) of the regression, profiled
+    per value of the highway-access index ``x9``: row count, mean residual and
+    approximate residual quantiles (rank error at most n / 10,000 per group).
+    Shows where the linear model under- or over-predicts.  Each group keeps one
+    bounded quantile summary merged map-side, so a hot index value costs no
+    more memory than a rare one."""
+    model = fit(spark, base)
+    df = with_part(usable_tracts(tracts(spark, base))).filter(F.col("part") == "test")
+    resid = df.select("x9", (F.col(LABEL) - model.prediction()).alias("residual"))
+    ps = F.array(*[F.lit(p) for p in RESIDUAL_PROBABILITIES])
+    wide = resid.groupBy("x9").agg(
+        F.count(F.lit(1)).alias("test_rows"),
+        F.avg("residual").alias("mean_residual"),
+        F.percentile_approx("residual", ps, 10000).alias("q"),
+    )
+    return wide.select(
+        "x9", "test_rows", "mean_residual", F.posexplode("q").alias("i", "residual")
+    ).select("x9", "test_rows", "mean_residual", ps[F.col("i")].alias("p"), "residual")

@@ -535,3 +535,15 @@ def category_mix(spark: SparkSession, base: str) -> DataFrame:
     counts = rows.groupBy("pddistrict", "year", "category").agg(F.count(F.lit(1)).alias("incidents"))
     total = F.sum("incidents").over(Window.partitionBy("pddistrict", "year"))
     return counts.withColumn("share", F.col("incidents") / total)
+
+
+def resolution_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each resolution within each category of the latest labelled
+    reports: which outcomes the classifier's categories lead to."""
+    docs = latest(incidents(spark, base), columns=[KEY, "category", "resolution", ORDER])
+    rows = docs.select(label_text("category").alias("category"), "resolution").filter(
+        F.col("category").isNotNull()
+    )
+    counts = rows.groupBy("category", "resolution").agg(F.count(F.lit(1)).alias("incidents"))
+    total = F.sum("incidents").over(Window.partitionBy("category"))
+    return counts.withColumn("share", F.col("incidents") / total)

@@ -297,3 +297,25 @@ def test_fare_quantiles_rank_error(spark, odd):
         hi = n - fares[::-1].index(r["fare_q"])
         target = math.ceil(r["p"] * n)
         assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_residual_profile_against_numpy(spark, folder):
+    base = data_dir(folder)
+    terms = {r["term"]: r["weight"] for r in housing.linear_fit(spark, base).collect()}
+    groups = {}
+    for r in housing.usable_tracts(housing.tracts(spark, base)).collect():
+        if _u(r["tract_id"]) >= 0.7:
+            pred = terms["intercept"] + sum(terms[c] * float(r[c]) for c in TRACT_FEATURES)
+            groups.setdefault(r["x9"], []).append(r["medv"] - pred)
+    got = housing.residual_profile(spark, base).collect()
+    assert {r["x9"] for r in got} == set(groups)
+    assert len(got) == len(groups) * len(housing.RESIDUAL_PROBABILITIES)
+    for r in got:
+        res = sorted(groups[r["x9"]])
+        n = len(res)
+        assert r["test_rows"] == n
+        assert math.isclose(r["mean_residual"], sum(res) / n, rel_tol=1e-6, abs_tol=1e-6)
+        # Fewer than 10,000 rows per group: the summary is exact.
+        want = res[max(0, math.ceil(r["p"] * n) - 1)]
+        assert math.isclose(r["residual"], want, rel_tol=1e-6, abs_tol=1e-6)
