@@ -46,6 +46,14 @@ def distinct_passengers(raw: DataFrame) -> DataFrame:
     return dedup.distinct_by_key(raw, KEY).withColumn("gender_norm", normalized_gender())
 
 
+def staged_passengers(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Distinct passengers written once under ``out`` and read back, so the
+    quarantine, the fitted stages, the forest and the scoring of one run share
+    a single dedup shuffle instead of each recomputing it."""
+    distinct_passengers(passengers(spark, base)).write.parquet(f"{out}/distinct")
+    return spark.read.parquet(f"{out}/distinct")
+
+
 def usable(df: DataFrame) -> DataFrame:
     """Passengers the models can use: a gender and a fare."""
     return df.filter(F.col("gender_norm").isNotNull() & F.col("fare").isNotNull())
@@ -174,7 +182,7 @@ def survival_forest(spark: SparkSession, base: str) -> DataFrame:
     """Quarantine rows without gender or fare, fit and save the forest
     pipeline on all usable passengers, and write its in-sample ROC AUC."""
     out = run_dir(spark, "passenger_survival_forest", base)
-    df = distinct_passengers(passengers(spark, base))
+    df = staged_passengers(spark, base, out)
     df.filter(F.col("gender_norm").isNull() | F.col("fare").isNull()).drop("gender_norm").write.parquet(
         f"{out}/quarantine"
     )
@@ -234,8 +242,9 @@ def forest_fit(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def _holdout(spark: SparkSession, base: str) -> tuple[DataFrame, int, int]:
-    df = sampling.assign_parts(usable(distinct_passengers(passengers(spark, base))), KEY)
+def _holdout(spark: SparkSession, base: str, name: str) -> tuple[DataFrame, int, int]:
+    out = run_dir(spark, name, base)
+    df = sampling.assign_parts(usable(staged_passengers(spark, base, out)), KEY)
     train = df.filter(F.col("part") == "train")
     test = df.filter(F.col("part") == "test")
     model = fit_forest(train, handle_invalid="keep")
@@ -245,7 +254,7 @@ def _holdout(spark: SparkSession, base: str) -> tuple[DataFrame, int, int]:
 
 def holdout_auc(spark: SparkSession, base: str) -> DataFrame:
     """Forest trained on 70% of passengers, exact ROC AUC on the other 30%."""
-    scored, train_rows, test_rows = _holdout(spark, base)
+    scored, train_rows, test_rows = _holdout(spark, base, "passenger_holdout_auc")
     auc = metrics.roc_auc(scored, "score1", LABEL)
     scored.unpersist()
     return metrics.one_row(
@@ -257,7 +266,7 @@ def holdout_auc(spark: SparkSession, base: str) -> DataFrame:
 
 def holdout_auc_binned(spark: SparkSession, base: str) -> DataFrame:
     """Hold-out ROC AUC over at most 1,000 score bins, beside the exact value."""
-    scored, _, test_rows = _holdout(spark, base)
+    scored, _, test_rows = _holdout(spark, base, "passenger_holdout_auc_binned")
     binned = metrics.roc_auc(scored, "score1", LABEL, bins=1000)
     exact = metrics.roc_auc(scored, "score1", LABEL)
     scored.unpersist()
