@@ -302,3 +302,15 @@ def forest_feature_importance(spark: SparkSession, base: str) -> DataFrame:
     values = model.featureImportances.toArray()
     rows = [(f, float(v)) for f, v in zip(FEATURES, values)]
     return spark.createDataFrame(rows, "feature string, importance double")
+
+
+def survival_by_group(spark: SparkSession, base: str) -> DataFrame:
+    """Passengers, survivors and survival rate per class and normalized gender
+    of the distinct passengers (an unknown gender is its own NULL group): the
+    plain table the forest's feature importances should agree with."""
+    df = distinct_passengers(passengers(spark, base))
+    return df.groupBy("pclass", F.col("gender_norm").alias("gender")).agg(
+        F.count(F.lit(1)).alias("passengers"),
+        F.sum(F.col(LABEL).cast("long")).alias("survivors"),
+        F.avg(F.col(LABEL).cast("double")).alias("survival_rate"),
+    )
