@@ -201,7 +201,7 @@ def survival_forest(spark: SparkSession, base: str) -> DataFrame:
 def survival_scores(spark: SparkSession, base: str) -> DataFrame:
     """In-sample predictions and class-1 probabilities of the forest."""
     out = run_dir(spark, "passenger_survival_scores", base)
-    kept = usable(distinct_passengers(passengers(spark, base)))
+    kept = usable(staged_passengers(spark, base, out))
     model = fit_forest(kept)
     scored = score(model, kept).select(
         KEY,
@@ -220,7 +220,7 @@ def survival_scores(spark: SparkSession, base: str) -> DataFrame:
 def forest_fit(spark: SparkSession, base: str) -> DataFrame:
     """The forest's trees, one row per node, read back from the saved model."""
     out = run_dir(spark, "passenger_forest_fit", base)
-    kept = usable(distinct_passengers(passengers(spark, base)))
+    kept = usable(staged_passengers(spark, base, out))
     model = fit_forest(kept)
     model.stages[-1].write().save(f"{out}/forest")
     nodes = spark.read.parquet(f"{out}/forest/data")
@@ -281,7 +281,7 @@ def logistic_fit(spark: SparkSession, base: str) -> DataFrame:
     """L2 logistic regression of survival on the six features, to convergence;
     the penalty is on standardized weights and the intercept is free."""
     out = run_dir(spark, "passenger_logistic_fit", base)
-    df = usable(distinct_passengers(passengers(spark, base)))
+    df = usable(staged_passengers(spark, base, out))
     prepared = prepare_stages(df).transform(df).withColumn(LABEL, F.col(LABEL).cast("double"))
     lr = LogisticRegression(
         featuresCol="features", labelCol=LABEL, family="binomial", regParam=0.3, elasticNetParam=0.0,
