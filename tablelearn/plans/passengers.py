@@ -314,3 +314,28 @@ def survival_by_group(spark: SparkSession, base: str) -> DataFrame:
         F.sum(F.col(LABEL).cast("long")).alias("survivors"),
         F.avg(F.col(LABEL).cast("double")).alias("survival_rate"),
     )
+
+
+FARE_QUARTILES = [0.25, 0.5, 0.75]
+
+
+def fare_by_outcome(spark: SparkSession, base: str) -> DataFrame:
+    """Fare quartiles of survivors against non-survivors per class, over the
+    distinct passengers with a known fare: passenger count, mean fare and the
+    approximate first quartile, median and third quartile (rank error at most
+    n / 10,000 per group).  Shows how much of the fare signal the class
+    already explains.  Each group keeps one bounded quantile summary merged
+    map-side, so a class holding most passengers costs no more memory than a
+    small one."""
+    df = dedup.distinct_by_key(passengers(spark, base), KEY)
+    df = df.filter(F.col("fare").isNotNull() & ~F.isnan("fare"))
+    ps = F.array(*[F.lit(p) for p in FARE_QUARTILES])
+    wide = df.groupBy("pclass", LABEL).agg(
+        F.count(F.lit(1)).alias("passengers"),
+        F.avg("fare").alias("mean_fare"),
+        F.percentile_approx("fare", ps, 10000).alias("q"),
+    )
+    return wide.select(
+        "pclass", LABEL, "passengers", "mean_fare",
+        F.col("q")[0].alias("fare_q1"), F.col("q")[1].alias("fare_median"), F.col("q")[2].alias("fare_q3"),
+    )

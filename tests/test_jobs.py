@@ -319,3 +319,24 @@ def test_residual_profile_against_numpy(spark, folder):
         # Fewer than 10,000 rows per group: the summary is exact.
         want = res[max(0, math.ceil(r["p"] * n) - 1)]
         assert math.isclose(r["residual"], want, rel_tol=1e-6, abs_tol=1e-6)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_fare_by_outcome_against_brute_force(spark, folder):
+    base = data_dir(folder)
+    rows = passengers.dedup.distinct_by_key(passengers.passengers(spark, base), "passenger_id").collect()
+    groups = {}
+    for r in rows:
+        if r["fare"] is not None and not math.isnan(r["fare"]):
+            groups.setdefault((r["pclass"], r["survived"]), []).append(r["fare"])
+    got = passengers.fare_by_outcome(spark, base).collect()
+    assert {(r["pclass"], r["survived"]) for r in got} == set(groups)
+    assert len(got) == len(groups)
+    for r in got:
+        fares = sorted(groups[(r["pclass"], r["survived"])])
+        n = len(fares)
+        assert r["passengers"] == n
+        assert math.isclose(r["mean_fare"], sum(fares) / n, rel_tol=1e-9, abs_tol=1e-9)
+        # Fewer than 10,000 rows per group: the summary is exact.
+        for col, p in zip(["fare_q1", "fare_median", "fare_q3"], passengers.FARE_QUARTILES):
+            assert r[col] == fares[max(0, math.ceil(p * n) - 1)]
