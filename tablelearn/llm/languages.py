@@ -76,22 +76,28 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
                 yield pa.RecordBatch.from_arrays([batch["lang"][rows], pa.array(packed, pa.binary())], ["lang", "grams"])
 
     rows = sorted(sample.mapInArrow(bits, "lang string, grams binary").collect())
-    x = np.stack([np.unpackbits(np.frombuffer(row.grams, np.uint8)) for row in rows]).astype(np.float32)
-    x = x.reshape(len(rows), len(GRAMS), BUCKETS)
-    x = (x / np.sqrt(np.maximum(1, x.sum(2, keepdims=True)))).reshape(len(rows), -1)
+
+    def vectors_of(part: list) -> np.ndarray:
+        x = np.stack([np.unpackbits(np.frombuffer(row.grams, np.uint8)) for row in part]).astype(np.float32)
+        x = x.reshape(len(part), len(GRAMS), BUCKETS)
+        x /= np.sqrt(np.maximum(1, x.sum(2, keepdims=True)))
+        return x.reshape(len(part), -1)
+
     lang = np.array([row.lang for row in rows])
     languages = sorted(set(lang))
     marks = np.concatenate([np.flatnonzero(lang == name)[:LANDMARKS] for name in languages])
-    values, vectors = np.linalg.eigh((x[marks] @ x[marks].T).astype(np.float64))
+    landmarks = vectors_of([rows[i] for i in marks])
+    kernel = np.concatenate([vectors_of(rows[i : i + 200]) @ landmarks.T for i in range(0, len(rows), 200)])
+    values, vectors = np.linalg.eigh(kernel[marks].astype(np.float64))
     useful = values > 1e-6 * values[-1]
     root = vectors[:, useful] / np.sqrt(values[useful])  # landmarks to Nystroem features
-    features = (x @ x[marks].T) @ root
+    features = kernel @ root
     # Each language counts the same, however many of its rows were drawn.
     share = 1 / np.array([(lang == name).sum() for name in lang])
     target = (lang[:, None] == np.array(languages)).astype(np.float64)
     gram = features.T @ (features * share[:, None]) + RIDGE / len(languages) * np.eye(features.shape[1])
     solved = np.linalg.solve(gram, features.T @ (target * share[:, None]))
-    return LanguageModel(languages, (x[marks].T @ (root @ solved)).astype(np.float32))
+    return LanguageModel(languages, (landmarks.T @ (root @ solved)).astype(np.float32))
 
 
 def language_of(model: LanguageModel, text: Column) -> Column:

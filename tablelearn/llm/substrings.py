@@ -21,10 +21,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.llm import words
+from tablelearn.llm.bitmaps import bitmap, may_hold
 
 #: Words in the shortest passage, words in a shingle, hash functions.
 PASSAGE, WIDTH, HASHES = 50, 5, 3
@@ -39,8 +41,11 @@ def _text_shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     return runs, at, start, end
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key, node, span) of every wide compact window; span holds its first and last shingle."""
+def _windows(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """(key, node, span) of every wide compact window; span holds its first and last shingle.
+
+    ``wanted`` is a bitmap of the keys to return.
+    """
     for batch in batches:
         nodes = batch["node"].to_numpy()
         for rows, data, offsets in words.blocks(batch["text"]):
@@ -66,6 +71,9 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 first, last = first[whole[first]], last[whole[first]]
                 last = np.minimum(last, at[1:][text[first]] - RUN)
                 span = (within[first].astype(np.int64) << 32) | (within[last] + RUN - 1)
+                if wanted is not None:
+                    asked = may_hold(wanted, low[first])
+                    first, span = first[asked], span[asked]
                 columns = low[first].view(np.int64), nodes[rows][text[first]], span
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "node", "span"])
 
@@ -110,25 +118,36 @@ def shared_passages(docs: DataFrame, folder: str, id_col: str = "doc_id", text_c
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
+    def bits(keys: DataFrame, column: str) -> Broadcast:
+        return spark.sparkContext.broadcast(bitmap(keys, column))
+
     texts = docs.filter(F.col(text_col).isNotNull()).select(
         F.xxhash64(text_col).alias("node"), F.xxhash64(id_col, text_col).alias("row_key"), F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")
     )
-    windows = stored(texts.select("node", "text").mapInArrow(_windows, "key long, node long, span long"), "windows")
-    keepers = windows.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("top")).filter("b < top").drop("top")
+    size, n_words = F.octet_length("text").cast("long"), F.regexp_count("text", F.lit("[^\\x20\\x09-\\x0D]+")).cast("long")
+    rows = stored(texts.select("node", "row_key", "doc_id", size.alias("size"), n_words.alias("n_words")), "rows")
+    first = stored(rows.groupBy("node").agg(F.min("doc_id").alias("kept_doc_id"), F.min("row_key").alias("row_key")), "texts")
+
+    # Windows are cheap to find and many, so they are found twice: all keys, then the shared ones with their spans.
+    keys = texts.select("node", "text").mapInArrow(lambda it: (b.select(["key", "node"]) for b in _windows(it)), "key long, node long")
+    keepers = stored(keys.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("top")).filter("b < top").drop("top"), "keepers")
+    wanted = bits(keepers, "key")
+    windows = texts.select("node", "text").mapInArrow(lambda it: _windows(it, wanted.value), "key long, node long, span long")
     met = windows.join(keepers, "key").filter("node > b").groupBy(F.col("node").alias("a"), "b").agg(F.collect_set("span").alias("spans"))
-    pairs = stored(met, "pairs")
+    met = met.join(first.select(F.col("node").alias("a"), F.col("row_key").alias("row_a")), "a")
+    pairs = stored(met.join(first.select(F.col("node").alias("b"), F.col("row_key").alias("row_b")), "b"), "pairs")
 
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    used = stored(texts.select("node", "text").join(ends, "node").dropDuplicates(["node"]), "texts")
-    both = pairs.join(used.select(F.col("node").alias("a"), F.col("text").alias("x")), "a").join(
-        used.select(F.col("node").alias("b"), F.col("text").alias("y")), "b"
-    )
+    def texts_of(row: str, name: str) -> DataFrame:
+        """Texts of one end of the pairs, one row standing for all copies of a text."""
+        held = bits(pairs, row)
+        some = lambda it: (b.filter(pa.array(may_hold(held.value, b["row_key"].to_numpy()))).rename_columns([row, name]) for b in it)
+        return texts.select("row_key", "text").mapInArrow(some, f"{row} long, {name} string")
+
+    both = pairs.join(texts_of("row_a", "x"), "row_a").join(texts_of("row_b", "y"), "row_b")
     found = both.select("a", "b", "x", "y", "spans").mapInArrow(_passages, "a long, b long, begin long, end long, n_words long")
-    found = stored(found, "passages")
+    found = stored(found, "passages").distinct()
 
-    size = F.octet_length("text")
-    rows = stored(texts.select("node", "row_key", "doc_id", size.cast("long").alias("size"), F.regexp_count("text", F.lit("[^\\x20\\x09-\\x0D]+")).cast("long").alias("n_words")), "rows")
-    lowest = rows.groupBy("node").agg(F.min("doc_id").alias("kept_doc_id"))
+    lowest = first.select("node", "kept_doc_id")
     parts = found.join(lowest.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "begin", "end", "n_words", "kept_doc_id")
     parts = rows.select("node", "row_key", "doc_id").join(parts, "node").select("row_key", "doc_id", "begin", "end", "n_words", "kept_doc_id")
     copies = rows.filter(F.col("n_words") >= PASSAGE).join(lowest, "node").filter("doc_id > kept_doc_id")

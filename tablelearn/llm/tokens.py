@@ -66,9 +66,9 @@ class TextEncoder:
             if self.lowers and not any(mark in text for mark in self.marks):
                 text = text.lower()
             words = text.split()
-            new = set(words) - self.known.keys()
+            new = [word for word in set(words) if word not in self.known]
             if len(self.known) + len(new) > REMEMBERED:
-                self.known, new = {}, set(words)
+                self.known, new = {}, list(set(words))
             self.known.update((word, self._encode(word)) for word in new)
             return b"".join(map(self.known.__getitem__, words))
         return _pack(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids)
