@@ -3,8 +3,7 @@
 The fit needs only the feature means and the covariance matrix of features and
 label.  Spark computes them in one aggregation pass (partial sums are combined
 map-side), and the driver solves a system the size of the feature count.  The
-solve uses the pseudo-inverse, so collinear features give the minimum-norm
-solution.  Predictions are a plain column expression ``b + sum(w_j * x_j)``.
+solve drops collinear directions, which gives the minimum-norm solution.  Predictions are a plain column expression ``b + sum(w_j * x_j)``.
 """
 
 from __future__ import annotations
@@ -55,6 +54,18 @@ class LinearModel:
         )
 
 
+def _solve(cov: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Minimum-norm solution; rank is judged on correlations, so a feature's unit does not matter."""
+    scale = np.sqrt(np.diag(cov))
+    scale[scale == 0] = 1.0
+    values, vectors = np.linalg.eigh(cov / np.outer(scale, scale))
+    kept = values > 1e-10 * max(1.0, values[-1]) if len(values) else values > 0
+    weights = vectors[:, kept] @ (vectors[:, kept].T @ (target / scale) / values[kept]) / scale
+    # Directions that change no prediction, in the features' own units.
+    free = np.linalg.qr(vectors[:, ~kept] / scale[:, None])[0]
+    return weights - free @ (free.T @ weights)
+
+
 def fit_least_squares(df: DataFrame, features: Sequence[str], label: str) -> LinearModel:
     """Least squares of ``label`` on ``features`` with an intercept and no penalty."""
     cols = list(features) + [label]
@@ -72,6 +83,6 @@ def fit_least_squares(df: DataFrame, features: Sequence[str], label: str) -> Lin
     for i, j in pairs:
         cov[i, j] = cov[j, i] = row[f"c_{i}_{j}"]
     means = np.array([row[f"m_{i}"] for i in range(k + 1)])
-    weights = np.linalg.lstsq(cov[:k, :k], cov[:k, k], rcond=None)[0]
+    weights = _solve(cov[:k, :k], cov[:k, k])
     intercept = float(means[k] - weights @ means[:k])
     return LinearModel(tuple(features), tuple(float(w) for w in weights), intercept, int(n))

@@ -137,55 +137,14 @@ def approx_quantiles(
     return wide.select(*group_by, F.explode(F.array(*parts)).alias("r")).select(*group_by, "r.*")
 
 
-def distinct_estimate(
-    df: DataFrame,
-    group_by: Sequence[str],
-    value: str,
-    rsd: float = 0.01,
-    exact_below: int = 1000,
-) -> DataFrame:
-    """Estimated distinct ``value`` count per group (NULL keys form their own group).
+def distinct_estimate(df: DataFrame, group_by: Sequence[str], value: str, log_size: int = 14) -> DataFrame:
+    """Distinct non-NULL ``value`` count per group (NULL keys form their own group).
 
-    Groups are sketched with HyperLogLog++ (relative standard deviation
-    ``rsd``).  Groups whose estimate is below ``exact_below`` are also counted
-    exactly, so small counts are always exact.  The exact pass only touches
-    rows of small groups and collapses repeated values map-side.
-    Returns ``group_by..., rows, distinct``.
+    One theta sketch per group of at most ``2 ** log_size`` hashes: exact while a
+    group has fewer distinct values, and within about 1 % beyond.  Sketches are
+    combined map-side.  Returns ``group_by..., rows, distinct``.
     """
-    keys = list(group_by)
-    sketch = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct(value, rsd).alias("estimate"),
-    )
-    if keys:
-        small = sketch.filter(F.col("estimate") < exact_below).select(
-            *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]
-        )
-        cond = None
-        for i, k in enumerate(keys):
-            c = df[k].eqNullSafe(small[f"_k{i}"])
-            cond = c if cond is None else cond & c
-        candidates = df.join(small, cond, "left_semi")
-    else:
-        candidates = df if sketch.first()["estimate"] < exact_below else df.limit(0)
-    exact = (
-        candidates.filter(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("exact"))
-        .select(*[F.col(k).alias(f"_e{i}") for i, k in enumerate(keys)], "exact")
-    )
-    if keys:
-        cond = None
-        for i, k in enumerate(keys):
-            c = sketch[k].eqNullSafe(exact[f"_e{i}"])
-            cond = c if cond is None else cond & c
-        joined = sketch.join(exact, cond, "left")
-    else:
-        count = exact.first()["exact"]
-        joined = sketch.withColumn("exact", F.lit(count).cast("long"))
-    distinct = F.when(F.col("estimate") < exact_below, F.coalesce(F.col("exact"), F.lit(0))).otherwise(
-        F.col("estimate")
-    )
-    return joined.select(*keys, F.col("rows").cast("long"), distinct.cast("long").alias("distinct"))
+    sketch = F.call_function("theta_sketch_agg", F.col(value), F.lit(log_size))
+    counts = df.groupBy(*group_by).agg(F.count(F.lit(1)).alias("rows"), sketch.alias("_sketch"))
+    distinct = F.coalesce(F.call_function("theta_sketch_estimate", "_sketch"), F.lit(0))
+    return counts.select(*group_by, F.col("rows").cast("long"), distinct.cast("long").alias("distinct"))

@@ -146,6 +146,15 @@ def image_validation(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{out}/quarantine")
 
 
+def ten_digit_encoder(spark: SparkSession) -> OneHotEncoderModel:
+    """One-hot encoder of width 10, also where some digit has no label."""
+    return label_one_hot_encoder(spark.range(10).select(F.col("id").alias(KEY), F.col("id").cast("int").alias("label")))
+
+
+#: Partitions that the forest is trained on, whatever the cluster's settings: bootstrap draws depend on the layout.
+FOREST_PARTITIONS = 32
+
+
 def build_training_table(spark: SparkSession, base: str, out: str) -> DataFrame:
     """Validate, quarantine rejects, and write the training table under ``out``.
 
@@ -156,7 +165,7 @@ def build_training_table(spark: SparkSession, base: str, out: str) -> DataFrame:
     inventory(spark, base).write.parquet(f"{out}/inventory")
     inv = spark.read.parquet(f"{out}/inventory")
     rejected_from(inv).write.parquet(f"{out}/quarantine")
-    encoder = label_one_hot_encoder(inv.filter(F.col("label").isNotNull()).select(KEY, "label"))
+    encoder = ten_digit_encoder(spark)
     encoder.write().save(f"{out}/label_encoder")
     training_from(inv, encoder).write.parquet(f"{out}/training")
     return spark.read.parquet(f"{out}/training")
@@ -255,10 +264,9 @@ def forest_classifier(spark: SparkSession, base: str) -> DataFrame:
     """Random forest on the train split; test-split accuracy."""
     out = run_dir(spark, "digit_forest_classifier", base)
     table = build_training_table(spark, base, out)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     train = (
         table.filter(F.col("split") == "train").select(KEY, "features", F.col("label").cast("double"))
-        .repartition(n, KEY).sortWithinPartitions(KEY)
+        .repartition(FOREST_PARTITIONS, KEY).sortWithinPartitions(KEY)
     )
     rf = RandomForestClassifier(
         featuresCol="features", labelCol="label", numTrees=20, maxDepth=5, maxBins=32, impurity="gini",

@@ -186,7 +186,9 @@ def fit_classifier(raw: DataFrame, out: str, vocabulary_from: str = "all") -> tu
     vocab_docs = docs if vocabulary_from == "all" else docs.filter(F.col("part") == "train")
     stages, labels, vocab_size = fit_stages(docs, vocab_docs)
     train = stages.transform(reports.filter(F.col("part") == "train"))
-    train = train.filter(F.col("label_text").isNotNull()).select("features", "label")
+    train = train.filter(F.col("label_text").isNotNull())
+    # A plain number: the index's metadata counts a class for unknown labels, which training never sees.
+    train = train.select("features", (F.col("label") + 0.0).alias("label"))
     lr = LogisticRegression(
         featuresCol="features", labelCol="label", maxIter=MAX_ITER, regParam=REG_PARAM,
         elasticNetParam=0.0, family="multinomial",

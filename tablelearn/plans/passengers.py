@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -150,7 +150,11 @@ def feature_auc(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- forest
 
-def forest(partitions: int | None = None) -> RandomForestClassifier:
+#: Partitions that forests are trained on, whatever the cluster's settings: bootstrap draws depend on the layout.
+FOREST_PARTITIONS = 32
+
+
+def forest() -> RandomForestClassifier:
     return RandomForestClassifier(
         featuresCol="features", labelCol=LABEL, numTrees=TREES, maxDepth=DEPTH, maxBins=BINS,
         impurity="gini", featureSubsetStrategy="sqrt", bootstrap=True, subsamplingRate=1.0, seed=SEED,
@@ -159,8 +163,7 @@ def forest(partitions: int | None = None) -> RandomForestClassifier:
 
 def stable_layout(df: DataFrame) -> DataFrame:
     """Fix the row layout the forest sees, so bootstrap draws repeat run to run."""
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, KEY).sortWithinPartitions(KEY)
+    return df.repartition(FOREST_PARTITIONS, KEY).sortWithinPartitions(KEY)
 
 
 def fit_forest(train: DataFrame, handle_invalid: str = "error") -> PipelineModel:
@@ -171,10 +174,15 @@ def fit_forest(train: DataFrame, handle_invalid: str = "error") -> PipelineModel
     return PipelineModel(stages=list(prep.stages) + [model])
 
 
+def _of_class_1(vector: str) -> Column:
+    """Class 1's entry; a model trained without survivors knows class 0 only."""
+    return F.coalesce(F.get(vector_to_array(vector), F.lit(1)), F.lit(0.0))
+
+
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     scored = model.transform(df.withColumn(LABEL, F.col(LABEL).cast("double")))
-    return scored.withColumn("p1", vector_to_array("probability")[1]).withColumn(
-        "score1", vector_to_array("rawPrediction")[1]
+    return scored.withColumn("p1", _of_class_1("probability")).withColumn(
+        "score1", _of_class_1("rawPrediction")
     )
 
 

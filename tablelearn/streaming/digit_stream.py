@@ -24,8 +24,7 @@ def start_training_rows(
     images: DataFrame, labels: DataFrame, out: str, available_now: bool = True
 ) -> StreamingQuery:
     spark = images.sparkSession
-    encoder = digits.label_one_hot_encoder(labels)
-    encoder.write().save(f"{out}/label_encoder")
+    encoder = digits.ten_digit_encoder(spark)
     training = BatchTable(spark, f"{out}/training")
     quarantine = BatchTable(spark, f"{out}/quarantine")
     label_ids = labels.select(KEY, F.lit(True).alias("_labelled"))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from tables import data_dir
 from tablelearn.plans import digits, housing, incidents, passengers
 from tablelearn.sources.tables import TRACT_FEATURES
 

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from tables import data_dir
 from oracle import assert_same
 from tablelearn.plans import digits, incidents
 from tablelearn.plans.sql import oracle_queries
