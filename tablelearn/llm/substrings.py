@@ -79,29 +79,46 @@ def _windows(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None = None
 
 
 def _one(text: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Shingle hashes of a text, and the bytes where its words start and end."""
     data = np.frombuffer(text.as_buffer(), np.uint8)
     runs, _, start, end = _text_shingles(data, np.array([0, len(data)]))
-    return runs, start, end
+    return runs.astype(np.uint32), start, end
+
+
+def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of text ``x`` within its spans: (place, hash, first byte, last byte) of each.
+
+    Spans are a small part of most texts, and only they travel to the keeper.
+    """
+    for batch in batches:
+        parts, counts = [], []
+        for text, spans in zip(batch["x"], batch["spans"].to_pylist()):
+            runs, start, end = _one(text)
+            change = np.zeros(len(runs) + 1, np.int64)
+            for span in spans:
+                change[span >> 32] += 1
+                change[(span & 0xFFFFFFFF) + 1] -= 1
+            at = np.flatnonzero(np.cumsum(change)[:-1])
+            parts.append(np.stack([at, runs[at].view(np.int32), start[at], end[at + WIDTH - 1]]).astype(np.int32))
+            counts.append(len(at))
+        cuts = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
+        lists = [pa.ListArray.from_arrays(cuts, row) for row in (np.concatenate(parts, axis=1) if parts else np.zeros((4, 0), np.int32))]
+        yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], batch["row_b"], *lists], ["a", "b", "row_b", "at", "hash", "begin", "end"])
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Passages of text ``x`` that are also in ``y``, by first and last byte."""
+    """Passages that are also in text ``y``, by first and last byte."""
     for batch in batches:
         found = []
-        for a, b, x, y, spans in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), batch["x"], batch["y"], batch["spans"].to_pylist()):
-            (runs, start, end), (other, _, _) = _one(x), _one(y)
-            shared = np.isin(runs, other)
+        for a, b, y, *lists in zip(*(batch[c] for c in ("a", "b", "y", "at", "hash", "begin", "end"))):
+            at, runs, begin, end = (x.values.to_numpy() for x in lists)
+            shared = np.isin(runs.view(np.uint32), _one(y)[0])
             total = np.concatenate(([0], np.cumsum(shared)))
-            enough = total[RUN:] - total[:-RUN] >= SHARED
-            asked = np.zeros(len(enough) + 1, np.int64)
-            for span in spans:
-                asked[span >> 32] += 1
-                asked[(span & 0xFFFFFFFF) - RUN + 2] -= 1
-            hit = np.flatnonzero(enough & (np.cumsum(asked)[:-1] > 0))
+            hit = np.flatnonzero((total[RUN:] - total[:-RUN] >= SHARED) & (at[RUN - 1 :] - at[: 1 - RUN] == RUN - 1))
             for part in np.split(hit, np.flatnonzero(np.diff(hit) > RUN) + 1) if len(hit) else []:
                 inside = np.flatnonzero(shared[part[0] : part[-1] + RUN]) + part[0]
-                begin, stop = inside[0], inside[-1] + WIDTH
-                found.append((a, b, int(start[begin]), int(end[stop - 1]), int(stop - begin)))
+                first, last = inside[0], inside[-1]
+                found.append((a.as_py(), b.as_py(), int(begin[first]), int(end[last]), int(at[last] - at[first]) + WIDTH))
         columns = zip(*found) if found else ((),) * 5
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b", "begin", "end", "n_words"])
 
@@ -143,8 +160,10 @@ def shared_passages(docs: DataFrame, folder: str, id_col: str = "doc_id", text_c
         some = lambda it: (b.filter(pa.array(may_hold(held.value, b["row_key"].to_numpy()))).rename_columns([row, name]) for b in it)
         return texts.select("row_key", "text").mapInArrow(some, f"{row} long, {name} string")
 
-    both = pairs.join(texts_of("row_a", "x"), "row_a").join(texts_of("row_b", "y"), "row_b")
-    found = both.select("a", "b", "x", "y", "spans").mapInArrow(_passages, "a long, b long, begin long, end long, n_words long")
+    asked = pairs.join(texts_of("row_a", "x"), "row_a").select("a", "b", "row_b", "x", "spans")
+    asked = asked.mapInArrow(_asked, "a long, b long, row_b long, at array<int>, hash array<int>, begin array<int>, end array<int>")
+    both = asked.join(texts_of("row_b", "y"), "row_b").select("a", "b", "y", "at", "hash", "begin", "end")
+    found = both.mapInArrow(_passages, "a long, b long, begin long, end long, n_words long")
     found = stored(found, "passages").distinct()
 
     lowest = first.select("node", "kept_doc_id")

@@ -7,7 +7,7 @@ number, between texts with and without the category.
 For training, those come from models fitted on the other folds, so a later model
 learns from probabilities as good as it will meet.  A null or empty text has no
 words and gets each category's base rate.  A category of which the sample has
-one class only gets its share as a constant.
+one class only, or that no word tells apart, gets its share as a constant.
 """
 
 from __future__ import annotations
@@ -110,12 +110,12 @@ def fit_chain(sample: DataFrame, text_col: str, categories: list[str]) -> Chain:
     for k, name in enumerate(categories):
         data = rows.withColumn("label", F.col(name).cast("double"))
         n, ones = data.agg(F.count("label"), F.sum("label")).first()
-        if not n or ones in (0, n):
+        chosen = [] if not n or ones in (0, n) else _telling(data.filter("label is not null"), n, ones)
+        if not n or ones in (0, n) or not (chosen or k):
             share = ((ones or 0) + 0.5) / (n + 1)
             chain.weights.append(np.concatenate((np.zeros(COLUMNS + k), [np.log(share / (1 - share))])))
             rows = rows.withColumn("before", F.concat("before", F.array(F.lit(share))))
             continue
-        chosen = _telling(data.filter("label is not null"), n, ones)
         data = data.withColumn("features", _features(chosen, k)).cache()
         known = data.filter("label is not null")
         learner = LogisticRegression(regParam=PENALTY, maxIter=30, standardization=False, probabilityCol="p")
