@@ -90,10 +90,12 @@ def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     Spans are a small part of most texts, and only they travel to the keeper.
     """
+    last = None
     for batch in batches:
         parts, counts = [], []
-        for text, spans in zip(batch["x"], batch["spans"].to_pylist()):
-            runs, start, end = _one(text)
+        for a, text, spans in zip(batch["a"].to_pylist(), batch["x"], batch["spans"].to_pylist()):
+            if a != last:  # the join returns a text's pairs one after the other
+                (runs, start, end), last = _one(text), a
             change = np.zeros(len(runs) + 1, np.int64)
             for span in spans:
                 change[span >> 32] += 1
@@ -108,11 +110,15 @@ def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Passages that are also in text ``y``, by first and last byte."""
+    keeper = None
     for batch in batches:
         found = []
         for a, b, y, *lists in zip(*(batch[c] for c in ("a", "b", "y", "at", "hash", "begin", "end"))):
             at, runs, begin, end = (x.values.to_numpy() for x in lists)
-            shared = np.isin(runs.view(np.uint32), _one(y)[0])
+            if b.as_py() != keeper:  # pairs arrive keeper by keeper
+                keeper, held = b.as_py(), np.unique(_one(y)[0])
+            runs = runs.view(np.uint32)
+            shared = held[np.minimum(np.searchsorted(held, runs), len(held) - 1)] == runs
             total = np.concatenate(([0], np.cumsum(shared)))
             hit = np.flatnonzero((total[RUN:] - total[:-RUN] >= SHARED) & (at[RUN - 1 :] - at[: 1 - RUN] == RUN - 1))
             for part in np.split(hit, np.flatnonzero(np.diff(hit) > RUN) + 1) if len(hit) else []:
