@@ -8,7 +8,7 @@ the written table on, so a lost executor never costs more than one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.llm import jobs
@@ -19,8 +19,10 @@ from tablelearn.llm.packing import pack_documents
 from tablelearn.llm.substrings import shared_passages, without_passages
 from tablelearn.session import run_dir
 
-#: Finds a row again after an operator has judged it; only exact repeats of a row share it.
-ROW = F.xxhash64("doc_id", "text")
+
+def row_key() -> Column:
+    """Finds a row again after an operator has judged it; only exact repeats of a row share it."""
+    return F.xxhash64("doc_id", "text")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,14 +35,14 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, and one of repeated rows."""
     found = near_duplicates(docs, run_dir(spark, "pipeline-near-duplicates", sf_dir))
     kept = found.filter("kept").select(F.col("row_key").alias("_row")).distinct()
-    return docs.withColumn("_row", ROW).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    return docs.withColumn("_row", row_key()).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def passages_once(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that another document keeps; a document with nothing left goes."""
     found = shared_passages(docs, run_dir(spark, "pipeline-substrings", sf_dir))
     spans = found.groupBy(F.col("row_key").alias("_row")).agg(F.collect_set(F.struct("begin", "end")).alias("_spans"))
-    cut = docs.withColumn("_row", ROW).join(spans, "_row", "left").withColumn("text", without_passages(F.col("text"), F.col("_spans")))
+    cut = docs.withColumn("_row", row_key()).join(spans, "_row", "left").withColumn("text", without_passages(F.col("text"), F.col("_spans")))
     left = cut.filter(F.col("_spans").isNull() | F.col("text").rlike("[^\\x20\\x09-\\x0D]"))
     chars = F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long"))
     return left.withColumn("n_chars", chars).select(docs.columns)
@@ -50,7 +52,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that sources meet their target weights."""
     found = mix_sources(docs, run_dir(spark, "pipeline-mixing", sf_dir))
     copies = found.filter("copies > 0").select(F.col("row_key").alias("_row"), F.sequence(F.lit(1), "copies").alias("_copies")).dropDuplicates(["_row"])
-    return docs.withColumn("_row", ROW).join(copies, "_row").withColumn("_copy", F.explode("_copies")).select(docs.columns)
+    return docs.withColumn("_row", row_key()).join(copies, "_row").withColumn("_copy", F.explode("_copies")).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
