@@ -81,7 +81,7 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality score of every document; 0.3 and more counts as good."""
     docs = documents(spark, sf_dir)
     sample = labelled_sample(spark, sf_dir, docs).filter("quality is not null").select(text_statistics("text").alias("values"), "quality")
-    score = rule_score(fit_rules(sample, "values", "quality"), F.col("values"))
+    score = rule_score(fit_rules(sample, "values", "quality"), "values")
     scored = docs.select("doc_id", (~_learned_from()).alias("held_out"), text_statistics("text").alias("values")).withColumn("score", score)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 

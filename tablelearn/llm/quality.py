@@ -10,7 +10,6 @@ labelled rows of both classes the score is the share of good rows, or 0.5.
 from __future__ import annotations
 
 import re
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -86,7 +85,9 @@ def tree_rules(description: str) -> list[tuple[tuple[int, str, float], ...]]:
 
 def fit_rules(sample: DataFrame, statistics: str, label: str) -> list[tuple[tuple, float]]:
     """(rule, weight) pairs of a bounded labelled sample; the empty rule holds for every text."""
-    sample = sample.select(F.col(statistics).alias("values"), F.col(label).cast("double").alias("label")).coalesce(1).cache()
+    sample = sample.select(F.col(statistics).alias("values"), F.col(label).cast("double").alias("label"))
+    # The shuffle keeps the search for the sample parallel; one sorted partition makes refits agree.
+    sample = sample.repartition(1).sortWithinPartitions("values", "label").cache()
     n, good = sample.agg(F.count("*"), F.sum("label")).first()
     if not n or good in (0, n):
         share = (good + 1) / (n + 2) if n else 0.5
@@ -95,7 +96,7 @@ def fit_rules(sample: DataFrame, statistics: str, label: str) -> list[tuple[tupl
     rows = sample.withColumn("features", array_to_vector("values"))
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=7, subsamplingRate=0.7).fit(rows)
     rules = tree_rules(forest.toDebugString)
-    matched = F.array(*[holds(rule, F.col("values")).cast("double") for rule in rules])
+    matched = F.expr(f"array({', '.join(f'if({holds(rule, "values")}, 1D, 0D)' for rule in rules)})")
     model = LogisticRegression(elasticNetParam=1.0, regParam=LASSO, maxIter=60).fit(
         sample.select("label", array_to_vector(matched).alias("features"))
     )
@@ -103,12 +104,12 @@ def fit_rules(sample: DataFrame, statistics: str, label: str) -> list[tuple[tupl
     return [((), model.intercept), *((r, w) for r, w in zip(rules, model.coefficients.toArray().tolist()) if w)]
 
 
-def holds(rule: tuple, values: Column) -> Column:
-    checks = [values[i] <= x if sign == "<=" else values[i] > x for i, sign, x in rule]
-    return reduce(lambda a, b: a & b, checks, F.lit(True))
+def holds(rule: tuple, values: str) -> str:
+    """The rule as a SQL condition on the array column ``values``."""
+    return " and ".join(f"{values}[{i}] {sign} {x!r}D" for i, sign, x in rule) or "true"
 
 
-def rule_score(rules: list[tuple[tuple, float]], values: Column) -> Column:
-    """Probability of label 1 as an expression over the array of statistics."""
-    total = sum((F.when(holds(rule, values), weight).otherwise(0.0) for rule, weight in rules), F.lit(0.0))
-    return 1 / (1 + F.exp(-total))
+def rule_score(rules: list[tuple[tuple, float]], values: str) -> Column:
+    """Probability of label 1 as an expression over the array column of statistics."""
+    terms = [f"if({holds(rule, values)}, {weight!r}D, 0D)" for rule, weight in rules]
+    return F.expr(f"1 / (1 + exp(-({' + '.join(terms)})))")

@@ -105,7 +105,7 @@ def fit_chain(sample: DataFrame, text_col: str, categories: list[str]) -> Chain:
         F.pmod(F.xxhash64(text_col), F.lit(FOLDS)).alias("fold"),
         F.array().cast("array<double>").alias("before"),
         *categories,
-    ).coalesce(PARTS).cache()
+    ).repartition(PARTS, "fold", "columns").cache()
     chain = Chain(categories)
     for k, name in enumerate(categories):
         data = rows.withColumn("label", F.col(name).cast("double"))
