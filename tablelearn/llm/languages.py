@@ -28,6 +28,8 @@ BUCKETS = 1 << 13
 PER_LANGUAGE = 800
 LANDMARKS = 100
 RIDGE = 1e-2
+#: Texts scored at a time; each takes 100 kB as a row of the n-gram matrix.
+ROWS = 256
 UNKNOWN = "und"
 
 
@@ -55,7 +57,7 @@ class LanguageModel:
     weights: np.ndarray  # n-gram columns by languages
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        parts = [presence(data, offsets) @ self.weights for _, data, offsets in words.blocks(texts)]
+        parts = [presence(data, offsets) @ self.weights for _, data, offsets in words.blocks(texts, rows=ROWS)]
         return np.clip(np.concatenate(parts), 0, 1) if parts else np.zeros((0, len(self.languages)), np.float32)
 
 
@@ -71,7 +73,7 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
 
     def bits(batches):
         for batch in batches:
-            for rows, data, offsets in words.blocks(batch["text"]):
+            for rows, data, offsets in words.blocks(batch["text"], rows=ROWS):
                 packed = [np.packbits(x > 0).tobytes() for x in presence(data, offsets)]
                 yield pa.RecordBatch.from_arrays([batch["lang"][rows], pa.array(packed, pa.binary())], ["lang", "grams"])
 

@@ -50,8 +50,13 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.cumprod(factors, axis=1))
 
 
-def blocks(texts: pa.Array | pa.ChunkedArray, size: int = BLOCK) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Cut an Arrow text column into (rows, bytes, offsets of each row's text); null counts as empty."""
+def blocks(
+    texts: pa.Array | pa.ChunkedArray, size: int = BLOCK, rows: int | None = None
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Cut an Arrow text column into (rows, bytes, offsets of each row's text); null counts as empty.
+
+    A block has about ``size`` bytes and at most ``rows`` texts.
+    """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     if not len(texts):
@@ -63,6 +68,7 @@ def blocks(texts: pa.Array | pa.ChunkedArray, size: int = BLOCK) -> Iterator[tup
     begin = 0
     while begin < len(texts):
         end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + size, "right")) - 1)
+        end = min(end, begin + rows) if rows else end
         yield slice(begin, end), data[offsets[begin] : offsets[end]], offsets[begin : end + 1] - offsets[begin]
         begin = end
 
