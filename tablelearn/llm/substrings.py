@@ -10,6 +10,11 @@ each is compared with one keeper per minimum, the text with the smallest hash, s
 a passage shared by n texts costs n pairs.  Comparing words then confirms that a
 run of the passage's length is similar enough and finds where it begins and ends.
 
+A minimum may lie in a line that many texts hold, whose keeper has the line but
+not the passage around it.  Windows that their keeper does not cover are therefore
+compared again by their whole runs: texts with an equal run meet in its hash, so
+every exactly repeated run is found, again with one pair for each text.
+
 The keeper's copy of a passage stays and all others are reported.  Documents with
 equal texts keep the lowest id; the others are reported as a whole if they are
 long enough.  Null, empty and shorter texts share nothing.
@@ -41,6 +46,15 @@ def _text_shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     return runs, at, start, end
 
 
+def _smallest(runs: np.ndarray, k: int) -> np.ndarray:
+    """The smallest hash in each run of ``RUN`` shingles, by hash function ``k``."""
+    low, step = words.mix(runs ^ np.uint64(k + 1)), 1
+    while 2 * step <= RUN:
+        low = np.minimum(low[:-step], low[step:])
+        step *= 2
+    return np.minimum(low[: len(runs) - RUN + 1], low[RUN - step :])
+
+
 def _windows(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
     """(key, node, span) of every wide compact window; span holds its first and last shingle.
 
@@ -57,13 +71,7 @@ def _windows(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None = None
             whole = text[:begins] == text[RUN - 1 :]
             within = np.arange(len(runs)) - at[:-1][text]
             for k in range(HASHES):
-                low = words.mix(runs ^ np.uint64(k + 1))
-                step = 1
-                while 2 * step <= RUN:
-                    low = np.minimum(low[:-step], low[step:])
-                    step *= 2
-                if step < RUN:
-                    low = np.minimum(low[: begins], low[RUN - step :][:begins])
+                low = _smallest(runs, k)
                 new = np.concatenate(([True], (low[1:] != low[:-1]) | (text[1:begins] != text[: begins - 1])))
                 first = np.flatnonzero(new)
                 last = np.concatenate((first[1:], [begins])) - 1
@@ -78,6 +86,27 @@ def _windows(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None = None
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "node", "span"])
 
 
+def _whole_runs(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """(key, node, span) of every run whose minima are all in the bitmap ``wanted``; key is a hash of the whole run."""
+    for batch in batches:
+        nodes = batch["node"].to_numpy()
+        for rows, data, offsets in words.blocks(batch["text"]):
+            runs, at, _, _ = _text_shingles(data, offsets)
+            if len(runs) < RUN:
+                continue
+            text = np.repeat(np.arange(len(at) - 1), np.diff(at))
+            asked = text[: len(runs) - RUN + 1] == text[RUN - 1 :]
+            for k in range(HASHES):
+                asked &= may_hold(wanted, _smallest(runs, k))
+            first = np.flatnonzero(asked)
+            key = np.zeros(len(first), np.uint64)
+            for j in range(RUN):
+                key = words.mix(key + runs[first + j])
+            within = (first - at[:-1][text[first]]).astype(np.int64)
+            columns = key.view(np.int64), nodes[rows][text[first]], (within << 32) | (within + RUN - 1)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "node", "span"])
+
+
 def _one(text: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Shingle hashes of a text, and the bytes where its words start and end."""
     data = np.frombuffer(text.as_buffer(), np.uint8)
@@ -109,7 +138,7 @@ def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Passages that are also in text ``y``, by first and last byte."""
+    """Passages that are also in text ``y``, by first and last byte and first and last shingle."""
     keeper = None
     for batch in batches:
         found = []
@@ -124,9 +153,14 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in np.split(hit, np.flatnonzero(np.diff(hit) > RUN) + 1) if len(hit) else []:
                 inside = np.flatnonzero(shared[part[0] : part[-1] + RUN]) + part[0]
                 first, last = inside[0], inside[-1]
-                found.append((a.as_py(), b.as_py(), int(begin[first]), int(end[last]), int(at[last] - at[first]) + WIDTH))
-        columns = zip(*found) if found else ((),) * 5
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b", "begin", "end", "n_words"])
+                found.append((a.as_py(), b.as_py(), int(begin[first]), int(end[last]), int(at[first]), int(at[last])))
+        columns = zip(*found) if found else ((),) * 6
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b", "begin", "end", "first", "last"])
+
+
+def _keepers(keys: DataFrame) -> DataFrame:
+    """The text with the smallest hash, ``b``, for each key that several texts have."""
+    return keys.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("top")).filter("b < top").drop("top")
 
 
 def shared_passages(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -153,24 +187,37 @@ def shared_passages(docs: DataFrame, folder: str, id_col: str = "doc_id", text_c
 
     # Windows are cheap to find and many, so they are found twice: all keys, then the shared ones with their spans.
     keys = texts.select("node", "text").mapInArrow(lambda it: (b.select(["key", "node"]) for b in _windows(it)), "key long, node long")
-    keepers = stored(keys.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("top")).filter("b < top").drop("top"), "keepers")
+    keepers = stored(_keepers(keys), "keepers")
     wanted = bits(keepers, "key")
     windows = texts.select("node", "text").mapInArrow(lambda it: _windows(it, wanted.value), "key long, node long, span long")
-    met = windows.join(keepers, "key").filter("node > b").groupBy(F.col("node").alias("a"), "b").agg(F.collect_set("span").alias("spans"))
-    met = met.join(first.select(F.col("node").alias("a"), F.col("row_key").alias("row_a")), "a")
-    pairs = stored(met.join(first.select(F.col("node").alias("b"), F.col("row_key").alias("row_b")), "b"), "pairs")
-
-    def texts_of(row: str, name: str) -> DataFrame:
-        """Texts of one end of the pairs, one row standing for all copies of a text."""
-        held = bits(pairs, row)
-        some = lambda it: (b.filter(pa.array(may_hold(held.value, b["row_key"].to_numpy()))).rename_columns([row, name]) for b in it)
-        return texts.select("row_key", "text").mapInArrow(some, f"{row} long, {name} string")
-
-    asked = pairs.join(texts_of("row_a", "x"), "row_a").select("a", "b", "row_b", "x", "spans")
-    asked = asked.mapInArrow(_asked, "a long, b long, row_b long, at array<int>, hash array<int>, begin array<int>, end array<int>")
-    both = asked.join(texts_of("row_b", "y"), "row_b").select("a", "b", "y", "at", "hash", "begin", "end")
-    found = both.mapInArrow(_passages, "a long, b long, begin long, end long, n_words long")
-    found = stored(found, "passages").distinct()
+
+    def compared(windows: DataFrame, keepers: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+        """Pairs of each text and the keepers of its windows, and the passages that they share."""
+        met = windows.join(keepers, "key").filter("node > b").groupBy(F.col("node").alias("a"), "b").agg(F.collect_set(F.struct("key", "span")).alias("windows"))
+        met = met.join(first.select(F.col("node").alias("a"), F.col("row_key").alias("row_a")), "a")
+        pairs = stored(met.join(first.select(F.col("node").alias("b"), F.col("row_key").alias("row_b")), "b"), f"pairs-{name}")
+
+        def texts_of(row: str, name: str) -> DataFrame:
+            """Texts of one end of the pairs, one row standing for all copies of a text."""
+            held = bits(pairs, row)
+            some = lambda it: (b.filter(pa.array(may_hold(held.value, b["row_key"].to_numpy()))).rename_columns([row, name]) for b in it)
+            return texts.select("row_key", "text").mapInArrow(some, f"{row} long, {name} string")
+
+        asked = pairs.join(texts_of("row_a", "x"), "row_a").select("a", "b", "row_b", "x", F.array_distinct("windows.span").alias("spans"))
+        asked = asked.mapInArrow(_asked, "a long, b long, row_b long, at array<int>, hash array<int>, begin array<int>, end array<int>")
+        both = asked.join(texts_of("row_b", "y"), "row_b").select("a", "b", "y", "at", "hash", "begin", "end")
+        found = both.mapInArrow(_passages, "a long, b long, begin long, end long, first long, last long")
+        return pairs, stored(found, f"passages-{name}").distinct()
+
+    pairs, near = compared(windows, keepers, "windows")
+    # A run can only be missing if none of its minima has led to a passage that covers it.
+    covers = near.groupBy("a", "b").agg(F.collect_list(F.struct("first", "last")).alias("covers"))
+    left = pairs.select("a", "b", F.explode("windows").alias("w")).join(covers, ["a", "b"], "left")
+    covered = F.exists("covers", lambda c: (c["first"] <= F.shiftright("w.span", 32)) & (c["last"] >= F.col("w.span").bitwiseAND(0xFFFFFFFF)))
+    uncovered = bits(stored(left.filter(~F.coalesce(covered, F.lit(False))).select("w.key").distinct(), "uncovered"), "key")
+    runs = stored(texts.select("node", "text").mapInArrow(lambda it: _whole_runs(it, uncovered.value), "key long, node long, span long"), "runs")
+    _, exact = compared(runs, _keepers(runs), "runs")
+    found = near.unionByName(exact).distinct().withColumn("n_words", F.col("last") - F.col("first") + WIDTH)
 
     lowest = first.select("node", "kept_doc_id")
     parts = found.join(lowest.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "begin", "end", "n_words", "kept_doc_id")

@@ -56,6 +56,18 @@ def test_passages_keep_one_copy(docs, folder):
     assert text[row.doc_id].encode()[row.begin : row.end].decode() == prose(2, 60)
 
 
+def test_passages_around_a_common_line_are_found(spark, folder):
+    # Made-up texts: each of 40 lines of 35 words is in 12 texts; two of them share 7 words before and 8 after it as well.
+    texts = []
+    for line in range(0, 4000, 100):
+        for i in range(12):
+            before, after = (line + 1, line + 2) if i < 2 else (line + 10 + i, line + 30 + i)
+            texts.append(f"{prose(line + 50 + i, 60)} {prose(before, 7)} {prose(line, 35)} {prose(after, 8)} {prose(line + 70 + i, 60)}")
+    rows = shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), folder).collect()
+    assert {frozenset((r.doc_id, r.kept_doc_id)) for r in rows} == {frozenset((i, i + 1)) for i in range(0, len(texts), 12)}
+    assert {r.n_words for r in rows} == {50}
+
+
 def test_mix_meets_targets(docs, folder):
     assert share_out([100, 100, 100], [3, 1, 2], 1.5, 2) == [200, pytest.approx(250 / 3), pytest.approx(500 / 3)]
     rows = mix_sources(docs, folder).collect()
