@@ -8,7 +8,8 @@ lies in a window with the same minimum in both, for every hash function if it is
 repeated exactly and for most if it is nearly so.  Texts meet in these minima;
 each is compared with one keeper per minimum, the text with the smallest hash, so
 a passage shared by n texts costs n pairs.  Comparing words then confirms that a
-run of the passage's length is similar enough and finds where it begins and ends.
+run of the passage's length is similar enough to one stretch of the keeper, not to
+pieces from all over it, and finds where it begins and ends.
 
 A minimum may lie in a line that many texts hold, whose keeper has the line but
 not the passage around it.  Windows that their keeper does not cover are therefore
@@ -38,6 +39,10 @@ PASSAGE, WIDTH, HASHES = 50, 5, 3
 RUN = PASSAGE - WIDTH + 1
 #: Shingles of a run that must be shared for a similarity of 0.8: 2 s / (1 + s) of them.
 SHARED = int(np.ceil(RUN * 1.6 / 1.8))
+#: A keeper is compared by stretches of ``REACH`` shingles that begin every ``STEP``, so each run lies in one with some room for added words.
+REACH, STEP = RUN + 14, 8
+#: Shingles of a text that are compared with a keeper at a time.
+PART = 4096
 
 
 def _text_shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -137,6 +142,43 @@ def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], batch["row_b"], *lists], ["a", "b", "row_b", "at", "hash", "begin", "end"])
 
 
+def _stretches(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(hash, stretch) for each different shingle of each stretch of a keeper, in order of the hash.
+
+    Stretches with the same shingles count once, so a text that repeats itself has few.
+    """
+    place, runs = np.arange(len(runs)), runs.astype(np.int64)
+    pairs = []
+    for back in range(-(-REACH // STEP)):
+        stretch = place // STEP - back
+        inside = (stretch >= 0) & (place - stretch * STEP < REACH)
+        pairs.append((stretch[inside] << 32) | runs[inside])
+    pairs = np.unique(np.concatenate(pairs))
+    stretch, held = pairs >> 32, pairs & 0xFFFFFFFF
+    begin = np.flatnonzero(np.diff(stretch, prepend=-1))
+    _, different = np.unique(np.add.reduceat(words.mix(held.view(np.uint64)), begin), return_index=True)
+    kept = np.isin(stretch, stretch[begin[different]])
+    order = np.argsort(held[kept], kind="stable")
+    return held[kept][order], stretch[kept][order]
+
+
+def _shared(runs: np.ndarray, at: np.ndarray, held: np.ndarray, stretch: np.ndarray) -> np.ndarray:
+    """Which shingles of a text lie in a run that one stretch of the keeper shares."""
+    low, high = np.searchsorted(held, runs, "left"), np.searchsorted(held, runs, "right")
+    change = np.zeros(len(runs) + 1, np.int64)
+    for begin in range(0, len(runs), PART):
+        part = slice(begin, begin + PART + RUN)
+        n = (high - low)[part]
+        own = np.repeat(np.arange(len(n)) + begin, n)
+        pairs = np.sort((stretch[np.arange(len(own)) + np.repeat(low[part] - np.cumsum(n) + n, n)] << 32) | own)
+        first, last = pairs[: 1 - SHARED], pairs[SHARED - 1 :]
+        near = last - first < RUN  # also false if the stretches differ
+        first, last = first[near] & 0xFFFFFFFF, last[near] & 0xFFFFFFFF
+        whole = at[last] - at[first] == last - first
+        change += np.bincount(first[whole], minlength=len(change)) - np.bincount(last[whole] + 1, minlength=len(change))
+    return np.cumsum(change)[:-1] > 0
+
+
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Passages that are also in text ``y``, by first and last byte and first and last shingle."""
     keeper = None
@@ -145,14 +187,10 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b, y, *lists in zip(*(batch[c] for c in ("a", "b", "y", "at", "hash", "begin", "end"))):
             at, runs, begin, end = (x.values.to_numpy() for x in lists)
             if b.as_py() != keeper:  # pairs arrive keeper by keeper
-                keeper, held = b.as_py(), np.unique(_one(y)[0])
-            runs = runs.view(np.uint32)
-            shared = held[np.minimum(np.searchsorted(held, runs), len(held) - 1)] == runs
-            total = np.concatenate(([0], np.cumsum(shared)))
-            hit = np.flatnonzero((total[RUN:] - total[:-RUN] >= SHARED) & (at[RUN - 1 :] - at[: 1 - RUN] == RUN - 1))
-            for part in np.split(hit, np.flatnonzero(np.diff(hit) > RUN) + 1) if len(hit) else []:
-                inside = np.flatnonzero(shared[part[0] : part[-1] + RUN]) + part[0]
-                first, last = inside[0], inside[-1]
+                keeper, held = b.as_py(), _stretches(_one(y)[0])
+            hit = np.flatnonzero(_shared(runs.view(np.uint32).astype(np.int64), at, *held))
+            for part in np.split(hit, np.flatnonzero(np.diff(at[hit]) > 1) + 1) if len(hit) else []:
+                first, last = part[0], part[-1]
                 found.append((a.as_py(), b.as_py(), int(begin[first]), int(end[last]), int(at[first]), int(at[last])))
         columns = zip(*found) if found else ((),) * 6
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b", "begin", "end", "first", "last"])

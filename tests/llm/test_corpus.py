@@ -68,6 +68,15 @@ def test_passages_around_a_common_line_are_found(spark, folder):
     assert {r.n_words for r in rows} == {50}
 
 
+def test_lines_far_apart_in_the_keeper_are_no_passage(spark, folder):
+    # Made-up texts: two lines of 30 words stand together in one text of each pair and far apart in the other.
+    texts = []
+    for i in range(0, 800, 100):
+        one, two = prose(i, 30), prose(i + 1, 30)
+        texts += [f"{prose(i + 2, 60)} {one} {two} {prose(i + 3, 60)}", f"{one} {prose(i + 4, 200)} {two}"]
+    assert not shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), folder).collect()
+
+
 def test_mix_meets_targets(docs, folder):
     assert share_out([100, 100, 100], [3, 1, 2], 1.5, 2) == [200, pytest.approx(250 / 3), pytest.approx(500 / 3)]
     rows = mix_sources(docs, folder).collect()
