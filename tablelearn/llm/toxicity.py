@@ -5,7 +5,9 @@ words and word beginnings a text has, and the probabilities of all earlier
 categories.  Telling are those whose share of texts differs most, for their
 number, between texts with and without the category.
 For training, those come from models fitted on the other folds, so a later model
-learns from probabilities as good as it will meet.  A null or empty text has no
+learns from probabilities as good as it will meet.  They also set the category's
+cut, the probability from which a text counts as having it: the one that best
+balances missed and wrongly found texts (the highest F1).  A null or empty text has no
 words and gets each category's base rate.  A category of which the sample has
 one class only, or that no word tells apart, gets its share as a constant.
 """
@@ -66,6 +68,7 @@ class Chain:
 
     categories: list[str]
     weights: list[np.ndarray] = field(default_factory=list)
+    cuts: dict[str, float] = field(default_factory=dict)
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         column, cuts = word_columns(texts)
@@ -98,6 +101,18 @@ def _features(chosen: list[int], earlier: int) -> Column:
     return F.udf(joined, VectorUDT())("columns", "before")
 
 
+def best_cut(p: np.ndarray, label: np.ndarray) -> float:
+    """The probability that separates the labels with the highest F1, half-way to the next lower one; 0.5 without both labels."""
+    if not 0 < label.sum() < len(label):
+        return 0.5
+    order = np.argsort(-p, kind="stable")
+    p, right = p[order], np.cumsum(label[order])
+    score = 2 * right / (np.arange(1, len(p) + 1) + label.sum())
+    score[:-1][p[:-1] == p[1:]] = 0  # equal probabilities stay together
+    best = int(score.argmax())
+    return float((p[best] + p[min(best + 1, len(p) - 1)]) / 2)
+
+
 def fit_chain(sample: DataFrame, text_col: str, categories: list[str]) -> Chain:
     """Fit on a bounded labelled sample with a 0/1 column for each category; null labels are left out of that category."""
     rows = sample.select(
@@ -114,6 +129,7 @@ def fit_chain(sample: DataFrame, text_col: str, categories: list[str]) -> Chain:
         if not n or ones in (0, n) or not (chosen or k):
             share = ((ones or 0) + 0.5) / (n + 1)
             chain.weights.append(np.concatenate((np.zeros(COLUMNS + k), [np.log(share / (1 - share))])))
+            chain.cuts[name] = 0.5
             rows = rows.withColumn("before", F.concat("before", F.array(F.lit(share))))
             continue
         data = data.withColumn("features", _features(chosen, k)).cache()
@@ -123,16 +139,25 @@ def fit_chain(sample: DataFrame, text_col: str, categories: list[str]) -> Chain:
         weights, found = np.zeros(COLUMNS + k + 1), model.coefficients.toArray()
         weights[chosen], weights[COLUMNS : COLUMNS + k], weights[-1] = found[: len(chosen)], found[len(chosen) :], model.intercept
         chain.weights.append(weights)
-        if k + 1 < len(categories):
-            parts = []
-            for fold in range(FOLDS):
-                other = known.filter(F.col("fold") != fold)
-                fitted = learner.fit(other) if other.select("label").distinct().count() == 2 else model
-                parts.append(fitted.transform(data.filter(F.col("fold") == fold)).select(*rows.columns, vector_to_array("p")[1].alias("p")))
-            done = parts[0]
-            for part in parts[1:]:
-                done = done.unionByName(part)
-            rows = done.withColumn("before", F.concat("before", F.array("p"))).drop("p").cache()
+        parts = []
+        for fold in range(FOLDS):
+            # Telling words are chosen anew, so that a fold's own labels play no part in its probabilities.
+            other = data.filter((F.col("fold") != fold) & F.col("label").isNotNull())
+            n, ones = other.agg(F.count("label"), F.sum("label")).first()
+            inside, fitted = chosen, model
+            if n and ones not in (0, n):
+                inside = _telling(other, n, ones)
+                fitted = learner.fit(other.withColumn("features", _features(inside, k))) if inside or k else model
+                inside = inside if inside or k else chosen
+            left = data.filter(F.col("fold") == fold).withColumn("features", _features(inside, k))
+            parts.append(fitted.transform(left).select(*rows.columns, vector_to_array("p")[1].alias("p")))
+        done = parts[0]
+        for part in parts[1:]:
+            done = done.unionByName(part)
+        done = done.cache()
+        held = done.filter(F.col(name).isNotNull()).select("p", F.col(name).cast("double").alias("label")).toArrow()
+        chain.cuts[name] = best_cut(held["p"].to_numpy(), held["label"].to_numpy())
+        rows = done.withColumn("before", F.concat("before", F.array("p"))).drop("p")
     return chain
 
 

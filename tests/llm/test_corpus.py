@@ -17,7 +17,7 @@ from tablelearn.llm.packing import pack_documents, plan_sequences
 from tablelearn.llm.quality import fit_rules, rule_score, text_statistics
 from tablelearn.llm.substrings import shared_passages
 from tablelearn.llm.token_files import pack_bits, read_tokens, token_index, unpack_bits, write_tokens
-from tablelearn.llm.toxicity import fit_chain, toxicity_of
+from tablelearn.llm.toxicity import best_cut, fit_chain, toxicity_of
 from tablelearn.session import run_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, node string, size int"
@@ -143,6 +143,11 @@ def test_languages(spark, docs):
     assert {r.p.lang for r in docs.select(language_of(none, F.col("text")).alias("p")).collect()} == {"und"}
 
 
+def test_cut_separates_labels_below_one_half():
+    assert best_cut(np.array([0.05, 0.4, 0.9, 0.1, 0.35]), np.array([0, 1, 1, 0, 1])) == pytest.approx(0.225)
+    assert best_cut(np.array([0.2, 0.9]), np.array([0, 0])) == 0.5
+
+
 def test_quality_and_toxicity_learn_from_labels(spark, docs):
     # Made-up junk marks and a made-up insult.
     rows = [(prose(i, 40).replace(" ", "### " if i % 2 else " ") + (" zzinsult" if i % 3 == 0 else ""), 1 - i % 2, int(i % 3 == 0)) for i in range(120)]
