@@ -5,7 +5,9 @@ each language and source has its own idea of usual: the centre and covariance of
 its transformed text statistics, estimated on the most concentrated three
 quarters of its documents (minimum covariance determinant), so that outliers do
 not shape it.  A text is rejected if its Mahalanobis distance is out of reach for
-any usual one.  Groups with few documents share the estimate of all documents.
+any usual one.  Each estimate is blended with that of all documents, which counts
+as much as ``PRIOR`` documents: small groups lean on it, large ones hardly do, and
+no verdict hangs on a group reaching some size.
 
 All of it is DataFrame expressions.  Texts are read once; the estimates use the
 stored statistics.  Null texts have no words and fail the rules.
@@ -20,8 +22,8 @@ SPACE = "\\x20\\x09-\\x0D"
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
-#: Documents that a group needs for an estimate of its own, the share that shapes it, and refinement steps.
-GROUP, CORE, STEPS = 200, 0.75, 3
+#: Documents that the estimate of all counts as in a group's, the share that shapes an estimate, and refinement steps.
+PRIOR, CORE, STEPS = 50, 0.75, 3
 #: Chi-square with 4 degrees of freedom: the median, and the value that one in 10 million exceeds.
 MEDIAN, LIMIT = 3.357, 38.2
 #: Least standard deviation of each measure; a measure that is nearly always 0 would otherwise reject any other value.
@@ -80,6 +82,7 @@ def _factor(table: DataFrame) -> DataFrame:
 
 
 MEASURES_AT = [f"at_{m}" for m in MEASURES]
+COVARIANCE = [f"c{i}{j}" for i, j in _pairs()]
 
 
 def _distance(rows: DataFrame, estimate: DataFrame) -> DataFrame:
@@ -100,6 +103,22 @@ def _estimate(rows: DataFrame) -> DataFrame:
     return rows.groupBy("part").agg(*moments)
 
 
+def _blended(table: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each group's numbers moved towards those of all documents (part 0), the more the smaller the group.
+
+    Covariances become those of the mixture, so they also hold the distance between the two centres.
+    """
+    names = [c for c in table.columns if c != "part"]
+    pooled = table.filter("part = 0").select(*[F.col(c).alias(f"all_{c}") for c in names])
+    own = F.when(F.col("part") == 0, 1.0).otherwise(F.col("size") / (F.col("size") + PRIOR))
+    mixed = {c: own * F.col(c) + (1 - own) * F.col(f"all_{c}") for c in names}
+    if COVARIANCE[0] in mixed:
+        apart = [F.col(c) - F.col(f"all_{c}") for c in MEASURES_AT]
+        for i, j in _pairs():
+            mixed[f"c{i}{j}"] += own * (1 - own) * apart[i] * apart[j]
+    return table.join(sizes, "part").crossJoin(F.broadcast(pooled)).select("part", *[value.alias(c) for c, value in mixed.items()])
+
+
 def reject_outliers(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text", by: tuple[str, ...] = ("lang", "source")) -> DataFrame:
     """One row per document with its counts, base_failed, distance and kept.  ``folder`` is a new folder that all executors reach."""
     spark = docs.sparkSession
@@ -117,24 +136,24 @@ def reject_outliers(docs: DataFrame, folder: str, id_col: str = "doc_id", text_c
         .withColumns({"m0": F.log1p(F.col("word_chars") / n), "m1": F.sqrt(F.col("n_symbols") / n), "m2": F.log1p("n_dup_lines"), "m3": F.sqrt(F.col("n_repeat_words") / n)}),
         "measures",
     )
-    # Every document shapes the estimate of all (part 0) and that of its own group, if it is large enough.
-    sizes = rows.filter("not base_failed").groupBy("own").count().filter(F.col("count") >= GROUP).select("own", F.col("own").alias("part"))
-    placed = rows.join(sizes, "own", "left").withColumn("part", F.coalesce("part", F.lit(0).cast("long")))
-    core = rows.filter("not base_failed").join(sizes, "own", "left").withColumn("part", F.explode(F.array_compact(F.array(F.lit(0).cast("long"), "part"))))
+    # Every document shapes the estimate of all (part 0) and that of its own group.
+    placed = rows.filter("not base_failed").withColumn("part", F.col("own"))
+    core = placed.withColumn("part", F.explode(F.array(F.lit(0).cast("long"), "own")))
+    sizes = stored(core.groupBy("part").agg(F.count("*").alias("size")), "sizes")
 
     middle = core.groupBy("part").agg(*[F.percentile_approx(m, 0.5).alias(f"at_{m}") for m in MEASURES])
     spread = core.join(middle, "part").groupBy("part", *MEASURES_AT).agg(*[(1.4826 * F.percentile_approx(F.abs(F.col(m) - F.col(f"at_{m}")), 0.5)).alias(f"s_{m}") for m in MEASURES])
-    start = spread.withColumns({f"c{i}{j}": F.col(f"s_m{i}") ** 2 if i == j else F.lit(0.0) for i, j in _pairs()}).withColumn("scale", F.lit(1.0))
-    estimate = stored(_factor(start), "estimate-0")
+    start = spread.withColumns({f"c{i}{j}": F.col(f"s_m{i}") ** 2 if i == j else F.lit(0.0) for i, j in _pairs()})
+    estimate = stored(_factor(_blended(start.select("part", *MEASURES_AT, *COVARIANCE), sizes).withColumn("scale", F.lit(1.0))), "estimate-0")
     for step in range(1, STEPS + 1):
         far = _distance(core, estimate)
         edge = far.groupBy("part").agg(F.percentile_approx("distance", CORE).alias("edge"))
         near = far.join(edge, "part").filter("distance <= edge")
-        estimate = stored(_factor(_estimate(near).withColumn("scale", F.lit(1.0))), f"estimate-{step}")
+        estimate = stored(_factor(_blended(_estimate(near), sizes).withColumn("scale", F.lit(1.0))), f"estimate-{step}")
     # The core is narrower than the whole: scale distances so that their median is that of normal data.
     scale = _distance(core, estimate).groupBy("part").agg(F.greatest(F.percentile_approx("distance", 0.5) / MEDIAN, F.lit(1.0)).alias("scale"))
-    estimate = stored(estimate.drop("scale").join(scale, "part"), "estimate")
-    judged = _distance(placed.filter("not base_failed"), estimate)
+    estimate = stored(estimate.drop("scale").join(_blended(stored(scale, "scale"), sizes), "part"), "estimate")
+    judged = _distance(placed, estimate)
     counts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     failed = rows.filter("base_failed").select(*counts, F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept"))
     return judged.select(*counts, "distance", (F.col("distance") <= LIMIT).alias("kept")).unionByName(failed)

@@ -133,6 +133,13 @@ def test_outlier_counts(docs, folder):
     assert rows[3].base_failed and not rows[3].kept and rows[0].kept
 
 
+def test_small_groups_have_their_own_idea_of_usual(spark, folder):
+    # Made-up texts: 400 of prose, and 60 from another source that puts a mark after every word.
+    rows = [(i, prose(i, 40), "en", "web") for i in range(400)] + [(i, prose(i, 40).replace(" ", "| "), "en", "tables") for i in range(400, 460)]
+    found = reject_outliers(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), folder)
+    assert found.filter("kept").count() == 460
+
+
 def test_languages(spark, docs):
     # Two made-up languages with letters of their own.
     rows = [(prose(i, 30).replace("a", "é") if i % 2 else prose(i, 30).upper(), "xx" if i % 2 else "yy") for i in range(60)]
