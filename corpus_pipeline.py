@@ -26,8 +26,11 @@ def row_key() -> Column:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any recognisable language."""
-    found = language_of(fit_languages(docs), F.col("text"))
+    """Drop documents without any recognisable language; if no row names one to learn from, those without a letter."""
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike("\\p{L}"))
+    found = language_of(model, F.col("text"))
     return docs.filter(found["lang"] != UNKNOWN)
 
 

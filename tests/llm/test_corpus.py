@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tablelearn.llm import jobs
 from tablelearn.llm.embeddings import near_vectors
 from tablelearn.llm.languages import fit_languages, language_of
@@ -140,6 +141,11 @@ def test_small_groups_have_their_own_idea_of_usual(spark, folder):
     assert found.filter("kept").count() == 460
 
 
+def test_texts_stay_if_no_row_names_a_language(spark, docs):
+    kept = corpus_pipeline.known_language(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    assert kept.count() == docs.filter("text rlike '[a-z]'").count() == 10
+
+
 def test_languages(spark, docs):
     # Two made-up languages with letters of their own.
     rows = [(prose(i, 30).replace("a", "é") if i % 2 else prose(i, 30).upper(), "xx" if i % 2 else "yy") for i in range(60)]
