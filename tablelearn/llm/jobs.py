@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from tablelearn.llm.embeddings import near_vectors
 from tablelearn.llm.languages import fit_languages, language_of
+from tablelearn.llm.manifest import folded, prove, row_hash
 from tablelearn.llm.mixing import mix_sources
 from tablelearn.llm.near_duplicates import near_duplicates
 from tablelearn.llm.outliers import reject_outliers
 from tablelearn.llm.packing import pack_documents
+from tablelearn.llm.pages import main_text
+from tablelearn.llm.prefixes import prefix_trie, turns_of, with_common_starts
 from tablelearn.llm.quality import fit_rules, rule_score, text_statistics
 from tablelearn.llm.substrings import shared_passages
 from tablelearn.llm.token_files import token_index, write_tokens
@@ -119,3 +122,37 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts, fixed rules and outlier verdict of every document."""
     return reject_outliers(documents(spark, sf_dir), run_dir(spark, "outliers", sf_dir))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = main_text(spark.read.parquet(f"{sf_dir}/pages.parquet"), run_dir(spark, "pages", sf_dir))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Check every document against the manifest of all documents.
+
+    Half of them, drawn by id, are presented without their line breaks, as a careless
+    copy would have them; those that had any no longer lead to the root.
+    """
+    docs = documents(spark, sf_dir)
+    careless = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(2)) == 0
+    copied = F.when(careless, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    row = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaves = docs.select(
+        F.col("source").cast("string").alias("group"), F.col("doc_id").cast("long").alias("key"), row_hash(*row, F.col("text")).alias("leaf"), row_hash(*row, copied).alias("claim")
+    )
+    proofs = prove(leaves, run_dir(spark, "manifest", sf_dir)).withColumn("folded_root", folded(F.col("claim"), F.col("proof")))
+    siblings = F.array_join(F.transform("proof", lambda p: F.concat(p["left"], p["right"])), "")
+    return proofs.select(F.col("key").alias("doc_id"), "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def conversation_prefixes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The prefix trie of all conversations, each of which takes up to three first turns from the one at the last multiple of 20."""
+    rows = spark.read.parquet(f"{sf_dir}/conversations.parquet")
+    folder = run_dir(spark, "prefixes", sf_dir)
+    turns_of(rows).write.parquet(f"{folder}/said")
+    turns = spark.read.parquet(f"{folder}/said")
+    shared = F.pmod(F.crc32(F.col("conv_id").cast("string")), F.lit(4))
+    return prefix_trie(with_common_starts(turns, 20, shared), turns.select("conv_id").distinct(), folder)
