@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from tablelearn.functions.text import filtered_sql, filtered_tokens, is_blank, label_sql, label_text, word_tokens
 from tablelearn.operators import dedup, features, metrics, profiles, sampling, validation
+from tablelearn.plans import incident_state
 from tablelearn.session import run_dir
 from tablelearn.sources import csv as csv_io
 from tablelearn.sources.tables import INCIDENTS, read_table
@@ -445,65 +446,21 @@ def distinct_terms_approx(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- current state
 
-STATE_COLUMNS = [f.name for f in INCIDENTS.fields]
-
-
-def merge_reports(target: DataFrame | None, reports: DataFrame) -> DataFrame:
-    """Distinct reports (one row per ``(incident_id, reported_at)``) after
-    merging ``reports`` into ``target``.  Merging the same rows again, in any
-    order or batches, gives the same table."""
-    rows = reports.select(*STATE_COLUMNS)
-    both = rows if target is None else target.select(*STATE_COLUMNS).unionByName(rows)
-    return dedup.distinct_by_key(both, [KEY, ORDER])
-
-
-def current_view(distinct_reports: DataFrame) -> DataFrame:
-    """One row per incident: its latest report and the number of distinct report times."""
-    return latest(distinct_reports, columns=STATE_COLUMNS, count_name="report_count").select(
-        *STATE_COLUMNS, F.col("report_count").cast("long")
-    )
+def upsert(spark: SparkSession, target_dir: str, reports: DataFrame) -> DataFrame:
+    """Merge ``reports`` into the current-state table under ``target_dir`` and return it.
 
+    Merging the same rows again, in any order or batches, changes nothing, so a
+    stopped run is resumed by running it again with the same folder.
+    """
+    tables = incident_state.current_incidents(spark, target_dir)
+    incident_state.merge_reports(tables, reports)
+    return tables.read("current")
 
-def upsert(spark: SparkSession, target_dir: str, reports: DataFrame) -> str:
-    """Merge ``reports`` into the versioned current-state table under ``target_dir``.
 
-    Each merge writes a new numbered version holding the distinct reports
-    (``reports/``) and the keyed current state derived from them
-    (``current/``).  A version counts only once both are committed, so a
-    stopped run resumes from the last complete version without losing or
-    doubling rows.  Returns the folder of the new current-state table.
-    """
-    version = _latest_version(spark, target_dir)
-    target = None if version is None else spark.read.parquet(f"{target_dir}/v{version:06d}/reports")
-    nxt = 0 if version is None else version + 1
-    path = f"{target_dir}/v{nxt:06d}"
-    merge_reports(target, reports).write.mode("overwrite").parquet(f"{path}/reports")
-    merged = spark.read.parquet(f"{path}/reports")
-    current_view(merged).write.mode("overwrite").parquet(f"{path}/current")
-    return f"{path}/current"
-
-
-def _latest_version(spark: SparkSession, target_dir: str) -> int | None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(target_dir)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return None
-    versions = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v") and name[1:].isdigit():
-            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "current/_SUCCESS")
-            if fs.exists(done):
-                versions.append(int(name[1:]))
-    return max(versions) if versions else None
-
-
-def latest_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Current-state table after merging all reports into an empty target."""
-    out = run_dir(spark, "incident_latest_upsert", base)
-    return spark.read.parquet(upsert(spark, f"{out}/state", incidents(spark, base)))
+def latest_upsert(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Current-state table after merging all reports; into an empty target unless ``out`` names an earlier one."""
+    out = out or run_dir(spark, "incident_latest_upsert", base)
+    return upsert(spark, f"{out}/state", incidents(spark, base))
 
 
 # ---------------------------------------------------------------- CSV round trip

@@ -5,7 +5,8 @@ Each job has a ``start_*`` function that takes a streaming DataFrame of raw
 reports and an output folder and returns the running query, and a
 ``*_result`` function that reads the job's current table.  The public jobs
 of ``(spark, base)`` run a stream over the stored reports until everything
-available is processed.
+available is processed; given the output folder of a run that was stopped,
+they carry on from its saved progress.
 """
 
 from __future__ import annotations
@@ -14,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablelearn.functions.text import label_text
 from tablelearn.operators.validation import reasons_array
+from tablelearn.plans import incident_state
 from tablelearn.plans import incidents as batch_jobs
-from tablelearn.plans.incidents import KEY, ORDER, STATE_COLUMNS, TextClassifier
+from tablelearn.plans.incidents import KEY, ORDER, TextClassifier
 from tablelearn.session import run_dir
 from tablelearn.sources.tables import read_stream
 from tablelearn.streaming.batches import BatchTable, run_available
@@ -55,52 +56,30 @@ def ingest_result(spark: SparkSession, out: str) -> DataFrame:
     return BatchTable(spark, f"{out}/clean").read().drop("batch_id")
 
 
-def stream_ingest(spark: SparkSession, base: str) -> DataFrame:
-    out = run_dir(spark, "incident_stream_ingest", base)
+def stream_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    out = out or run_dir(spark, "incident_stream_ingest", base)
     run_available(start_ingest(read_stream(spark, base, "incidents"), out))
     return ingest_result(spark, out)
 
 
 # ---------------------------------------------------------------- current state
 
-def latest_state(reports: DataFrame) -> DataFrame:
-    """Streaming aggregation: each incident's latest report and its number of
-    distinct report times.  Re-sent copies are dropped first (that state is
-    keyed by incident and report time, so one busy incident spreads over
-    tasks), which leaves one struct and one count of state per incident."""
-    others = [c for c in STATE_COLUMNS if c not in (KEY, ORDER)]
-    distinct = reports.dropDuplicates([KEY, ORDER])
-    return distinct.groupBy(KEY).agg(
-        F.max(F.struct(ORDER, *others)).alias("_latest"), F.count(F.lit(1)).alias("report_count")
-    ).select(KEY, *[F.col(f"_latest.{c}").alias(c) for c in STATE_COLUMNS if c != KEY], "report_count")
-
-
 def start_latest(reports: DataFrame, out: str, available_now: bool = True) -> StreamingQuery:
-    """Keep each incident's latest report; updated incidents of every batch
-    are appended to ``out/changes``."""
-    changes = BatchTable(reports.sparkSession, f"{out}/changes")
+    """Merge each batch into the keyed table of current incidents under ``out/state``."""
+    tables = incident_state.current_incidents(reports.sparkSession, f"{out}/state")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changes.write(batch, batch_id)
-
-    return _start(latest_state(reports), out, handle, mode="update", available_now=available_now)
+        incident_state.merge_reports(tables, batch, ("stream", batch_id))
 
-
-def newest_per_key(changes: DataFrame, key: str) -> DataFrame:
-    """The row of the highest batch id for each key."""
-    others = [c for c in changes.columns if c not in (key, "batch_id")]
-    return changes.groupBy(key).agg(F.max(F.struct("batch_id", *others)).alias("_r")).select(
-        key, *[F.col(f"_r.{c}").alias(c) for c in others]
-    )
+    return _start(reports, out, handle, available_now=available_now)
 
 
 def latest_result(spark: SparkSession, out: str) -> DataFrame:
-    state = newest_per_key(BatchTable(spark, f"{out}/changes").read(), KEY)
-    return state.select(*STATE_COLUMNS, F.col("report_count").cast("long"))
+    return incident_state.current_incidents(spark, f"{out}/state").read("current")
 
 
-def stream_latest(spark: SparkSession, base: str) -> DataFrame:
-    out = run_dir(spark, "incident_stream_latest", base)
+def stream_latest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    out = out or run_dir(spark, "incident_stream_latest", base)
     run_available(start_latest(read_stream(spark, base, "incidents"), out))
     return latest_result(spark, out)
 
@@ -108,65 +87,25 @@ def stream_latest(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- daily category counts
 
 def start_daily_counts(reports: DataFrame, out: str, available_now: bool = True) -> StreamingQuery:
-    """Daily counts per category of each incident's latest report.
-
-    The streaming aggregation keeps, per incident, the set of its distinct
-    reports, each tagged with the time of the micro-batch that brought it
-    (``current_timestamp`` is fixed per micro-batch and recorded with the
-    batch's offsets, so a replay sees the same value).  For every incident
-    updated by a batch, the newest report before the batch and the newest
-    report overall give a -1 and a +1 move; a correction moves the incident,
-    a late older report moves nothing, and nothing is ever dropped.  Each
-    batch's summed moves go to ``out/deltas``; counts are their sums.  The
-    work per batch depends only on the incidents it touches.
+    """Keep the table of daily counts per category under ``out/state`` up to date.
+
+    An incident counts by its latest report.  A correction moves it, an older report
+    that arrives late moves nothing, and nothing is ever dropped.
     """
-    spark = reports.sparkSession
-    deltas = BatchTable(spark, f"{out}/deltas")
-    # Copies re-sent in later batches are dropped first, so the set holds each
-    # distinct report of an incident once.
-    tagged = reports.dropDuplicates([KEY, ORDER]).select(
-        KEY,
-        F.struct(
-            F.col(ORDER).alias("at"),
-            F.current_timestamp().alias("seen"),
-            F.to_date("dates").alias("day"),
-            label_text("category").alias("category"),
-        ).alias("report"),
-    )
-    state = tagged.groupBy(KEY).agg(F.collect_set("report").alias("reports"))
+    tables = incident_state.daily_counts(reports.sparkSession, f"{out}/state")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        now = F.array_max(F.transform("reports", lambda r: r["seen"]))
-        before = F.filter("reports", lambda r: r["seen"] < now)
-        new = F.array_max("reports")
-        old = F.array_max(before)
-        moves = batch.select(
-            F.explode(
-                F.array(
-                    F.struct(new["day"].alias("day"), new["category"].alias("category"), F.lit(1).alias("delta")),
-                    F.struct(old["day"].alias("day"), old["category"].alias("category"), F.lit(-1).alias("delta")),
-                )
-            ).alias("m")
-        ).select("m.*")
-        summed = (
-            moves.filter(F.col("day").isNotNull() & F.col("category").isNotNull())
-            .groupBy("day", "category")
-            .agg(F.sum("delta").cast("long").alias("delta"))
-        )
-        deltas.write(summed.filter(F.col("delta") != 0), batch_id)
+        incident_state.merge_daily_counts(tables, batch, ("stream", batch_id))
 
-    return _start(state, out, handle, mode="update", available_now=available_now)
+    return _start(reports, out, handle, available_now=available_now)
 
 
 def daily_counts_result(spark: SparkSession, out: str) -> DataFrame:
-    d = BatchTable(spark, f"{out}/deltas").read()
-    return d.groupBy("day", "category").agg(F.sum("delta").cast("long").alias("incidents")).filter(
-        F.col("incidents") > 0
-    )
+    return incident_state.daily_counts(spark, f"{out}/state").read("counts").filter(F.col("incidents") > 0)
 
 
-def stream_daily_category_counts(spark: SparkSession, base: str) -> DataFrame:
-    out = run_dir(spark, "incident_stream_daily_category_counts", base)
+def stream_daily_category_counts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    out = out or run_dir(spark, "incident_stream_daily_category_counts", base)
     run_available(start_daily_counts(read_stream(spark, base, "incidents"), out))
     return daily_counts_result(spark, out)
 
@@ -219,32 +158,29 @@ def hourly_counts_watermarked(spark: SparkSession, base: str) -> DataFrame:
 def start_scoring(
     reports: DataFrame, classifier: TextClassifier, out: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Score every arriving report and keep the latest prediction per incident."""
-    spark = reports.sparkSession
-    changes = BatchTable(spark, f"{out}/changes")
+    """Score every arriving report; the keyed table under ``out/state`` holds the prediction for each incident's latest."""
+    tables = incident_state.predictions(reports.sparkSession, f"{out}/state")
     scored = classifier.predict(reports).select(
         KEY, ORDER, F.col("label_text").alias("category"), "predicted_category", "probability"
     )
-    latest = scored.groupBy(KEY).agg(
-        F.max(F.struct(ORDER, "category", "predicted_category", "probability")).alias("_r")
-    ).select(KEY, "_r.*")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changes.write(batch, batch_id)
+        incident_state.merge_predictions(tables, batch, ("stream", batch_id))
 
-    return _start(latest, out, handle, mode="update", available_now=available_now)
+    return _start(scored, out, handle, available_now=available_now)
 
 
 def scoring_result(spark: SparkSession, out: str) -> DataFrame:
-    return newest_per_key(BatchTable(spark, f"{out}/changes").read(), KEY)
+    return incident_state.predictions(spark, f"{out}/state").read("predictions")
 
 
-def stream_scoring(spark: SparkSession, base: str) -> DataFrame:
+def stream_scoring(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Fit and save the classifier on the stored reports, then load it once
-    and score the report stream with it."""
-    out = run_dir(spark, "incident_stream_scoring", base)
-    clf, _ = batch_jobs.fit_classifier(batch_jobs.incidents(spark, base), out)
-    clf.save(f"{out}/classifier")
+    and score the report stream with it.  A resumed run uses the saved one."""
+    if out is None:
+        out = run_dir(spark, "incident_stream_scoring", base)
+        clf, _ = batch_jobs.fit_classifier(batch_jobs.incidents(spark, base), out)
+        clf.save(f"{out}/classifier")
     loaded = TextClassifier.load(f"{out}/classifier")
     run_available(start_scoring(read_stream(spark, base, "incidents"), loaded, out))
     return scoring_result(spark, out)

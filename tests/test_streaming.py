@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tables import data_dir
 from oracle import assert_same
-from tablelearn.plans import digits, incidents
+from tablelearn.plans import digits, incident_state, incidents
 from tablelearn.plans.sql import oracle_queries
 from tablelearn.sources.tables import read_stream
 from tablelearn.streaming import digit_stream, incident_stream
@@ -62,7 +62,7 @@ def test_stream_latest_equals_batch_upsert(spark, arriving):
     src, release = arriving
     out = tempfile.mkdtemp(prefix="latest-", dir="/tmp")
     _run_in_two_waves(spark, src, release, incident_stream.start_latest, out)
-    assert len(BatchTable(spark, f"{out}/changes").complete()) == 4
+    assert incident_state.current_incidents(spark, f"{out}/state").last_batch("stream") == 3
     assert_same(incident_stream.latest_result(spark, out), data_dir("odd"), oracle_queries()["incident_stream_latest"])
 
 
@@ -162,4 +162,4 @@ def test_upsert_is_idempotent_and_order_free(spark, odd):
     incidents.upsert(spark, f"{root}/t", b)
     incidents.upsert(spark, f"{root}/t", a)
     last = incidents.upsert(spark, f"{root}/t", raw)
-    assert_same(spark.read.parquet(last), odd, oracle_queries()["incident_latest_upsert"])
+    assert_same(last, odd, oracle_queries()["incident_latest_upsert"])
