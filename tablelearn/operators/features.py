@@ -72,9 +72,25 @@ def fit_vocabulary(
     those are merged, so the final step sees at most ``size`` rows per task.
     Returns ``term, term_index, doc_freq, total_count``.
     """
-    stats = doc_terms.groupBy("term").agg(
-        F.count(F.lit(1)).alias("doc_freq"), F.sum("count").alias("total_count")
+    return _top_terms(
+        doc_terms.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"), F.sum("count").alias("total_count")),
+        min_df, size,
     )
+
+
+def vocabulary_of_tokens(docs: DataFrame, tokens_col: str, min_df: int = 5, size: int = 10000) -> DataFrame:
+    """``fit_vocabulary`` of a column of token arrays, one row per document.
+
+    Tokens and each document's distinct terms are counted side by side, so terms are
+    combined before the one shuffle and no document-term pair crosses it.
+    """
+    marked = lambda tokens, total: F.transform(tokens, lambda t: F.struct(t.alias("term"), F.lit(total).alias("total")))
+    both = docs.select(F.explode(F.concat(marked(F.col(tokens_col), 1), marked(F.array_distinct(tokens_col), 0))).alias("t"))
+    stats = both.groupBy("t.term").agg(F.sum(1 - F.col("t.total")).alias("doc_freq"), F.sum("t.total").alias("total_count"))
+    return _top_terms(stats, min_df, size)
+
+
+def _top_terms(stats: DataFrame, min_df: int, size: int) -> DataFrame:
     top = (
         stats.filter(F.col("doc_freq") >= min_df)
         .orderBy(F.desc("total_count"), F.asc("term"))
@@ -149,9 +165,8 @@ class StableVocabulary(Estimator, HasInputCol, HasOutputCol, DefaultParamsReadab
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> CountVectorizerModel:
-        docs = dataset.select(F.monotonically_increasing_id().alias("_doc"), F.col(self.getInputCol()).alias("_t"))
-        vocab = fit_vocabulary(term_counts(docs, "_doc", "_t"), self.getOrDefault(self.minDF),
-                               self.getOrDefault(self.vocabSize))
+        vocab = vocabulary_of_tokens(dataset, self.getInputCol(), self.getOrDefault(self.minDF),
+                                     self.getOrDefault(self.vocabSize))
         return count_vectorizer(vocabulary_list(vocab), self.getInputCol(), self.getOutputCol())
 
 

@@ -109,3 +109,17 @@ def _boundary(counts: dict[int, int], want: int) -> tuple[int, int]:
             return b, want - taken
         taken += counts[b]
     raise ValueError("sample larger than the input")
+
+
+#: Partitions of a stable layout at least, and the rows in each from there on.
+LAYOUT_PARTITIONS, LAYOUT_ROWS = 32, 250_000
+
+
+def stable_layout(df: DataFrame, key: str) -> DataFrame:
+    """Lay rows out by their key alone, whatever the cluster's settings.
+
+    Learners that draw rows by partition, such as forests, then repeat their draws
+    from run to run.  The number of partitions follows from the number of rows.
+    """
+    partitions = max(LAYOUT_PARTITIONS, math.ceil(df.count() / LAYOUT_ROWS))
+    return df.repartition(partitions, key).sortWithinPartitions(key)

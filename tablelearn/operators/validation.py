@@ -30,17 +30,22 @@ def flag_rows(
     checks: Sequence[tuple[str, Column]],
     output: Sequence[str | Column],
     repeated: bool = True,
+    by_output: bool = False,
 ) -> DataFrame:
     """One row per flagged stored row: ``output`` columns plus ``reasons``.
 
     ``checks`` are (reason, condition) pairs evaluated on each row; with
     ``repeated`` the copies after the first of an exact repeat are flagged
     ``repeated_row`` ahead of the other reasons.  Rows without a reason are
-    left out.
+    left out.  ``by_output`` says that rows equal in ``output`` are copies, as they
+    are if it holds the table's key; then nothing else has to be compared.
     """
     if not repeated:
         judged = df.withColumn("reasons", reasons_array(checks))
         return judged.filter(F.size("reasons") > 0).select(*output, "reasons")
+    if by_output:
+        judged = df.select(*output, reasons_array(checks).alias("_own"))
+        return _flagged(count_copies(judged), judged.columns[:-1])
     return flag_counted(count_copies(df), checks, output)
 
 
@@ -57,7 +62,11 @@ def flag_counted(
 ) -> DataFrame:
     """``flag_rows`` over distinct rows that carry their copy count, so a job
     that also needs the distinct rows shuffles the table only once."""
-    judged = counted.withColumn("_own", reasons_array(checks))
+    return _flagged(counted.withColumn("_own", reasons_array(checks)), output)
+
+
+def _flagged(judged: DataFrame, output: Sequence[str | Column]) -> DataFrame:
+    """First copies with reasons of their own, and every later copy."""
     first = judged.filter(F.size("_own") > 0).select(*output, F.col("_own").alias("reasons"))
     later = (
         judged.filter(F.col(COPIES) > 1)

@@ -72,7 +72,9 @@ def label_one_hot(spark: SparkSession, base: str) -> DataFrame:
 
 def label_attach(spark: SparkSession, base: str) -> DataFrame:
     """Each image paired with its label by id; unmatched rows on either side are left out."""
-    imgs = image_table(spark, base).select(KEY, "split", F.size("image").alias("height"))
+    # The height is taken before copies are removed, so no image crosses the shuffle.
+    imgs = read_table(spark, base, "digit_images").select(KEY, "split", F.size("image").alias("height"))
+    imgs = dedup.distinct_by_key(imgs, KEY)
     return imgs.join(label_table(spark, base), KEY).select(
         KEY, "split", "label", F.when(F.col("height") >= 0, F.col("height")).cast("int").alias("height")
     )
@@ -151,10 +153,6 @@ def ten_digit_encoder(spark: SparkSession) -> OneHotEncoderModel:
     return label_one_hot_encoder(spark.range(10).select(F.col("id").alias(KEY), F.col("id").cast("int").alias("label")))
 
 
-#: Partitions that the forest is trained on, whatever the cluster's settings: bootstrap draws depend on the layout.
-FOREST_PARTITIONS = 32
-
-
 def build_training_table(spark: SparkSession, base: str, out: str) -> DataFrame:
     """Validate, quarantine rejects, and write the training table under ``out``.
 
@@ -178,7 +176,8 @@ def training_table(spark: SparkSession, base: str) -> DataFrame:
 
 def label_balance(spark: SparkSession, base: str) -> DataFrame:
     """Usable labelled images per split and digit, with the share of the split."""
-    rows = pixel_rows(image_table(spark, base)).select(KEY, "split").join(label_table(spark, base), KEY)
+    stored = read_table(spark, base, "digit_images").filter(images.is_valid_image(F.col("image")))
+    rows = dedup.distinct_by_key(stored.select(KEY, "split"), KEY).join(label_table(spark, base), KEY)
     counts = rows.groupBy("split", "label").agg(F.count(F.lit(1)).alias("images"))
     total = F.sum("images").over(Window.partitionBy("split"))
     return counts.withColumn("share", F.col("images") / total)
@@ -266,7 +265,7 @@ def forest_classifier(spark: SparkSession, base: str) -> DataFrame:
     table = build_training_table(spark, base, out)
     train = (
         table.filter(F.col("split") == "train").select(KEY, "features", F.col("label").cast("double"))
-        .repartition(FOREST_PARTITIONS, KEY).sortWithinPartitions(KEY)
+        .transform(lambda df: sampling.stable_layout(df, KEY))
     )
     rf = RandomForestClassifier(
         featuresCol="features", labelCol="label", numTrees=20, maxDepth=5, maxBins=32, impurity="gini",

@@ -113,7 +113,7 @@ def quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Stored rows the regression cannot use, with reasons and bad columns."""
     raw = tracts(spark, base)
     checks, output = _row_checks(raw)
-    return validation.flag_rows(raw, checks, output).select(KEY, "reasons", "bad_columns")
+    return validation.flag_rows(raw, checks, output, by_output=True).select(KEY, "reasons", "bad_columns")
 
 
 def _row_checks(raw: DataFrame):

@@ -84,7 +84,7 @@ def descript_filtered_tokens(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- vocabulary and label index
 
 def vocabulary_of(docs: DataFrame) -> DataFrame:
-    return features.fit_vocabulary(features.term_counts(docs, KEY, "filtered"), MIN_DF, VOCAB_SIZE)
+    return features.vocabulary_of_tokens(docs, "filtered", MIN_DF, VOCAB_SIZE)
 
 
 def descript_vocabulary(spark: SparkSession, base: str) -> DataFrame:
@@ -136,10 +136,13 @@ class TextClassifier:
         return self.stages.transform(reports)
 
     def predict(self, reports: DataFrame) -> DataFrame:
-        """Adds ``prediction``, ``predicted_category`` and its ``probability``."""
+        """Adds ``prediction``, ``predicted_category``, its ``probability``, and ``label_probability``, that of the
+        report's own category (0 if the model doesn't know it)."""
         scored = self.model.transform(self.features(reports))
         named = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=self.labels).transform(scored)
-        return named.withColumn("probability", F.array_max(vector_to_array("probability")))
+        each = vector_to_array("probability")
+        own = F.coalesce(F.get(each, F.col("label").cast("int")), F.lit(0.0))
+        return named.withColumn("label_probability", own).withColumn("probability", F.array_max(each))
 
     def save(self, path: str) -> None:
         self.stages.write().save(f"{path}/stages")
@@ -169,6 +172,20 @@ def latest_reports(raw: DataFrame) -> DataFrame:
     return latest(raw, columns=[KEY, "category", "descript", "pddistrict", ORDER])
 
 
+def training_rows(stages: PipelineModel, reports: DataFrame) -> DataFrame:
+    """Features and label of the labelled reports, as learners take them."""
+    rows = stages.transform(reports).filter(F.col("label_text").isNotNull())
+    # A plain number: the index's metadata counts a class for unknown labels, which training never sees.
+    return rows.select(KEY, "features", (F.col("label") + 0.0).alias("label"))
+
+
+def fit_logistic(train: DataFrame, penalty: float = REG_PARAM) -> LogisticRegressionModel:
+    return LogisticRegression(
+        featuresCol="features", labelCol="label", maxIter=MAX_ITER, regParam=penalty,
+        elasticNetParam=0.0, family="multinomial",
+    ).fit(train)
+
+
 def fit_classifier(raw: DataFrame, out: str, vocabulary_from: str = "all") -> tuple[TextClassifier, DataFrame]:
     """Fit the text classifier; returns it and the latest reports with their part.
 
@@ -186,15 +203,7 @@ def fit_classifier(raw: DataFrame, out: str, vocabulary_from: str = "all") -> tu
         "filtered", filtered_tokens("descript")))
     vocab_docs = docs if vocabulary_from == "all" else docs.filter(F.col("part") == "train")
     stages, labels, vocab_size = fit_stages(docs, vocab_docs)
-    train = stages.transform(reports.filter(F.col("part") == "train"))
-    train = train.filter(F.col("label_text").isNotNull())
-    # A plain number: the index's metadata counts a class for unknown labels, which training never sees.
-    train = train.select("features", (F.col("label") + 0.0).alias("label"))
-    lr = LogisticRegression(
-        featuresCol="features", labelCol="label", maxIter=MAX_ITER, regParam=REG_PARAM,
-        elasticNetParam=0.0, family="multinomial",
-    )
-    model = lr.fit(train)
+    model = fit_logistic(training_rows(stages, reports.filter(F.col("part") == "train")))
     rows = docs.filter(F.col("part") == "train").count()
     clf = TextClassifier(stages, model, labels, vocab_size, rows)
     return clf, reports
@@ -393,7 +402,7 @@ def report_checks() -> list:
 
 
 def quarantine(raw: DataFrame) -> DataFrame:
-    return validation.flag_rows(raw, report_checks(), [KEY, ORDER])
+    return validation.flag_rows(raw, report_checks(), [KEY, ORDER], by_output=True)
 
 
 def incident_validation(spark: SparkSession, base: str) -> DataFrame:

@@ -121,7 +121,7 @@ def passenger_validation(spark: SparkSession, base: str) -> DataFrame:
         ("no_fare", F.col("fare").isNull() | (F.col("fare") < 0)),
         ("no_age", F.col("age").isNull() | F.isnan("age")),
     ]
-    flagged = validation.flag_rows(raw, checks, [KEY])
+    flagged = validation.flag_rows(raw, checks, [KEY], by_output=True)
     flagged.write.parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
 
@@ -150,10 +150,6 @@ def feature_auc(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- forest
 
-#: Partitions that forests are trained on, whatever the cluster's settings: bootstrap draws depend on the layout.
-FOREST_PARTITIONS = 32
-
-
 def forest() -> RandomForestClassifier:
     return RandomForestClassifier(
         featuresCol="features", labelCol=LABEL, numTrees=TREES, maxDepth=DEPTH, maxBins=BINS,
@@ -161,15 +157,10 @@ def forest() -> RandomForestClassifier:
     )
 
 
-def stable_layout(df: DataFrame) -> DataFrame:
-    """Fix the row layout the forest sees, so bootstrap draws repeat run to run."""
-    return df.repartition(FOREST_PARTITIONS, KEY).sortWithinPartitions(KEY)
-
-
 def fit_forest(train: DataFrame, handle_invalid: str = "error") -> PipelineModel:
     """Imputer, gender index, assembler and forest fitted on ``train``."""
     prep = prepare_stages(train, handle_invalid)
-    prepared = stable_layout(prep.transform(train).withColumn(LABEL, F.col(LABEL).cast("double")))
+    prepared = sampling.stable_layout(prep.transform(train).withColumn(LABEL, F.col(LABEL).cast("double")), KEY)
     model = forest().fit(prepared)
     return PipelineModel(stages=list(prep.stages) + [model])
 
