@@ -7,7 +7,7 @@ turn the kernel into features, on which one ridge regression per language
 against the rest is fitted.  As presence vectors are explicit, the landmarks and
 weights fold into one matrix, and a block of texts is scored by one product.
 
-A text that is null or has no letter is ``und`` with score 0, as is every text
+Repeated texts are learned from once.  A text that is null or has no letter is ``und`` with score 0, as is every text
 if no labelled rows exist.  Scores are the regression's output held to 0..1.
 """
 
@@ -62,22 +62,26 @@ class LanguageModel:
 
 
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Fit on at most about ``PER_LANGUAGE`` rows of each language, drawn by a hash of their text."""
+    """Fit on at most about ``PER_LANGUAGE`` different texts of each language, drawn by a hash of the text.
+
+    However often a text is repeated, it counts once for each language that it is labelled with.
+    """
     labelled = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter("lang is not null and text rlike '\\\\p{L}'")
-    counts = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    labelled = labelled.withColumn("mark", F.xxhash64("text"))
+    counts = {row.lang: row["count"] for row in labelled.select("lang", "mark").distinct().groupBy("lang").count().collect()}
     if not counts:
         return LanguageModel([], np.zeros((len(GRAMS) * BUCKETS, 0), np.float32))
     steps = 1 << 30
     limit = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(steps, steps * PER_LANGUAGE // n))])
-    sample = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(steps)) < limit[F.col("lang")])
+    sample = labelled.filter(F.pmod("mark", F.lit(steps)) < limit[F.col("lang")]).dropDuplicates(["lang", "mark"])
 
     def bits(batches):
         for batch in batches:
             for rows, data, offsets in words.blocks(batch["text"], rows=ROWS):
                 packed = [np.packbits(x > 0).tobytes() for x in presence(data, offsets)]
-                yield pa.RecordBatch.from_arrays([batch["lang"][rows], pa.array(packed, pa.binary())], ["lang", "grams"])
+                yield pa.RecordBatch.from_arrays([batch["lang"][rows], batch["mark"][rows], pa.array(packed, pa.binary())], ["lang", "mark", "grams"])
 
-    rows = sorted(sample.mapInArrow(bits, "lang string, grams binary").collect())
+    rows = sorted(sample.mapInArrow(bits, "lang string, mark long, grams binary").collect())
 
     def vectors_of(part: list) -> np.ndarray:
         x = np.stack([np.unpackbits(np.frombuffer(row.grams, np.uint8)) for row in part]).astype(np.float32)

@@ -15,7 +15,7 @@ histogram of hashes, refined once, so that a source misses its target by less
 than the documents in a sliver of it.
 
 A null source is a source, last in order.  Null or blank texts have size 0 and
-are never taken.  Repeated rows are drawn alike.
+are never taken.  Repeated rows are drawn alike.  An empty table gives an empty mix.
 """
 
 from __future__ import annotations
@@ -55,8 +55,15 @@ def share_out(sizes: Sequence[int], weights: Sequence[float], share: float, most
     return target.tolist()
 
 
+def _by_source(values: dict[int, float]) -> Column:
+    """The value of a row's source, looked up by its number."""
+    return F.get(F.array(*[F.lit(values.get(i, 0.0)) for i in range(max(values) + 1)]), F.col("source_no"))
+
+
 def balance(cells: DataFrame, target: dict, most: float) -> tuple[dict, float]:
     """Tilts ``a`` by source number and ``b`` of the rates; ``cells`` has source_no, size, length (centred)."""
+    if not target:
+        return {}, 0.0
     numbers = sorted(target)
     goal = np.array([target[k] for k in numbers])
     total = cells.agg(F.sum("size")).first()[0] or 1
@@ -65,8 +72,7 @@ def balance(cells: DataFrame, target: dict, most: float) -> tuple[dict, float]:
     fixed = goal >= most * size  # every document at the limit
     a, b = np.where(fixed, 40.0, np.log(np.maximum(goal, 1e-9) / size)), 0.0
     for _ in range(STEPS):
-        tilt = F.create_map(*[F.lit(x) for k, v in zip(numbers, a.tolist()) for x in (k, v)])[F.col("source_no")]
-        rate = F.exp(F.least(tilt + b * F.col("length"), F.lit(50.0)))
+        rate = F.exp(F.least(_by_source(dict(zip(numbers, a.tolist()))) + b * F.col("length"), F.lit(50.0)))
         free = F.when(rate < most, rate * F.col("size")).otherwise(0.0)
         taken = F.least(rate, F.lit(most)) * F.col("size")
         sums = cells.groupBy("source_no").agg(
@@ -87,21 +93,32 @@ def balance(cells: DataFrame, target: dict, most: float) -> tuple[dict, float]:
     return dict(zip(numbers, a.tolist())), b
 
 
-def _thresholds(docs: DataFrame, need: DataFrame, low: Column, width: float) -> DataFrame:
-    """Narrow each source's threshold to one of SLOTS slots between ``low`` and ``low + width``."""
-    slot = F.floor((F.col("draw") - low) / width * SLOTS)
-    inside = docs.join(need, "source_no").filter((F.col("draw") >= low) & (F.col("draw") < low + width))
-    sums = inside.groupBy("source_no", "low", "need", slot.alias("slot")).agg(F.sum("size").alias("size"))
+def _threshold(docs: DataFrame, need: DataFrame, width: float) -> DataFrame:
+    """Narrow each source's threshold to one of SLOTS slots from ``low`` on; ``docs`` are those between low and low + width.
+
+    Sizes are summed by source and slot first, so a source has at most SLOTS rows from there on.
+    """
+    slot = F.floor((F.col("draw") - F.col("low")) / width * SLOTS)
+    sums = docs.groupBy("source_no", slot.alias("slot")).agg(F.sum("size").alias("size"))
     upto = F.sum("size").over(W.partitionBy("source_no").orderBy("slot"))
-    reached = sums.withColumn("upto", upto).filter("upto <= need").groupBy("source_no").agg(F.max("slot").alias("slot"), F.max("upto").alias("upto"))
-    done = need.join(reached, "source_no", "left")
-    return done.select(
+    reached = sums.withColumn("upto", upto).join(need, "source_no").filter("upto <= need").groupBy("source_no").agg(F.max("slot").alias("slot"), F.max("upto").alias("upto"))
+    return need.join(reached, "source_no", "left").select(
         "source_no",
         (F.col("low") + (F.coalesce("slot", F.lit(-1)) + 1) * (width / SLOTS)).alias("low"),
         (F.col("need") - F.coalesce("upto", F.lit(0))).alias("need"),
     )
 
 
+def thresholds(docs: DataFrame, need: DataFrame) -> DataFrame:
+    """The draw up to which each source's documents are taken: the slot where its need is met, then a slot within that one."""
+    width, fine = 4.0, 4.0 / SLOTS
+    coarse = _threshold(docs.withColumn("low", F.lit(0.0)), need.withColumn("low", F.lit(0.0)), width)
+    at = lambda column: F.floor(F.col(column) / fine).alias("at")
+    # Joined by source and slot: a large source is dealt over as many keys as there are slots.
+    inside = docs.select("source_no", "size", "draw", at("draw")).join(coarse.select("source_no", "low", at("low")), ["source_no", "at"])
+    return _threshold(inside, coarse, fine)
+
+
 def mix_sources(
     docs: DataFrame,
     folder: str,
@@ -140,18 +157,14 @@ def mix_sources(
     if not a:
         return numbered.select("doc_id", "size", "source_size", "target", F.lit(0.0).alias("rate"), F.lit(0).alias("copies"), F.lit(0).cast("long").alias("taken"), "row_key")
 
-    tilt = F.create_map(*[F.lit(x) for pair in a.items() for x in pair])[F.col("source_no")]
-    rate = F.when(F.col("size") > 0, F.least(F.exp(F.least(tilt + b * F.col("length"), F.lit(50.0))), F.lit(float(most)))).otherwise(0.0)
+    rate = F.when(F.col("size") > 0, F.least(F.exp(F.least(_by_source(a) + b * F.col("length"), F.lit(50.0))), F.lit(float(most)))).otherwise(0.0)
     rated = numbered.withColumn("rate", rate).withColumn("whole", F.floor("rate"))
     # A document's draw is uniform over its fraction: below 1 it would get one more copy by chance alone.
     uniform = (F.pmod(F.xxhash64("row_key", F.lit(11)), F.lit(1 << 52)) + 1) / (1 << 52)
     drawn = rated.withColumn("draw", F.try_divide(uniform, F.col("rate") - F.col("whole")))
     open_ = drawn.filter("size > 0 and rate > whole").select("source_no", "size", "draw")
     need = rated.groupBy("source_no").agg(F.greatest(F.max("target") - F.sum(F.col("whole") * F.col("size")), F.lit(0.0)).alias("need"))
-    need = need.withColumn("low", F.lit(0.0))
-    for width in (4.0, 4.0 / SLOTS):
-        need = _thresholds(open_, need, F.col("low"), width)
-    need.write.parquet(f"{folder}/thresholds")
+    thresholds(open_, need).write.parquet(f"{folder}/thresholds")
     edges = spark.read.parquet(f"{folder}/thresholds").select("source_no", F.col("low").alias("edge"))
     copies = (F.col("whole") + F.coalesce(F.col("draw") < F.col("edge"), F.lit(False)).cast("int")).cast("int")
     out = drawn.join(edges, "source_no", "left").withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0))

@@ -5,7 +5,7 @@ if the Jaccard similarity of their sets reaches the threshold.  Documents with
 equal sets are one node from the start, so groups of copies cost one row each.
 Nodes that share a band of their signature fall into one cluster.  Clusters are
 cut down to nodes whose signatures agree well enough, and these are confirmed on
-their full sets, all against all in matrix products.  Each comparison returns
+their full sets, each with all that it shares a shingle with.  Each comparison returns
 just the links that hold its nodes together, never all pairs of a group.
 
 Defined results: null or blank texts have no shingles and are linked with
@@ -29,9 +29,8 @@ from tablelearn.llm.components import connected_components
 
 ROWS = 4
 BANDS = 28
-#: Items compared in one task, and values in one slice of its matrices.
+#: Items compared in one task.
 GROUP = 1 << 20
-SLICE = 4096
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -89,28 +88,30 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
 def spanning_links(sets: list[np.ndarray], enough: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
     """Links that connect the same sets as all pairs with ``enough(size, size, common)`` would.
 
-    Sizes of all intersections come from products of 0/1 matrices, a slice of values at a time.
+    A set is compared with those that hold one of its values and aren't reached yet.
+    In a group of near copies the first comparison reaches nearly all, and memory
+    follows the number of values, never that of pairs.
     """
     size = np.array([len(s) for s in sets])
-    values, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    row, shared = np.repeat(np.arange(len(sets)), size), times[column] > 1
-    rank = np.cumsum(times > 1) - 1
-    row, column = row[shared], rank[column[shared]]
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    common = np.zeros((len(sets), len(sets)), np.float32)
-    for low in range(0, int(column[-1]) + 1 if len(column) else 0, SLICE):
-        a, b = np.searchsorted(column, (low, low + SLICE))
-        part = np.zeros((len(sets), min(SLICE, int(column[-1]) + 1 - low)), np.float32)
-        part[row[a:b], column[a:b] - low] = 1
-        common += part @ part.T
-    linked, free = enough(size[:, None], size[None, :], common), np.ones(len(sets), bool)
+    begin = np.concatenate(([0], np.cumsum(size)))
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    holders = np.repeat(np.arange(len(sets), dtype=np.int32), size)[np.argsort(column, kind="stable")]
+    first = np.concatenate(([0], np.cumsum(times)))
+    free = np.ones(len(sets), bool)
+    left = len(sets)
     for root in range(len(sets)):
-        reached = [root] if free[root] else []
-        free[root] = False
+        if not free[root]:
+            continue
+        reached, free[root], left = [root], False, left - 1
         for x in reached:
-            new = np.flatnonzero(linked[x] & free)
-            free[new] = False
+            if not left:
+                return
+            values = column[begin[x] : begin[x + 1]]
+            values = values[times[values] > 1]
+            common = np.bincount(np.concatenate([holders[:0], *(holders[first[v] : first[v + 1]] for v in values)]), minlength=len(sets))
+            near = np.flatnonzero(free & (common > 0))
+            new = near[enough(size[x], size[near], common[near])]
+            free[new], left = False, left - len(new)
             reached.extend(new)
             yield from ((x, y) for y in new)
 

@@ -32,57 +32,60 @@ from tablelearn.llm.tokens import encoder
 TRIES = 2000
 
 
-def fill(free: int, lengths: list[int], left: dict[int, int]) -> list[int]:
-    """Lengths, longest first, that fill ``free`` tokens with the least waste found.
+def fill(free: int, lengths: list[int], left: dict[int, int]) -> dict[int, int]:
+    """How many pieces of each length fill ``free`` tokens with the least waste found.
 
-    ``lengths`` is sorted and ``left`` says how many pieces of each remain.
+    ``lengths`` is sorted and ``left`` says how many pieces of each remain.  After
+    ``TRIES`` fillings the best one so far is taken, so plans are valid but may need
+    a few sequences more than the fewest possible.
     """
-    best: list[int] = []
-    room = free
-    while (at := bisect.bisect_right(lengths, room)) and len(best) < free:  # best fit: the longest that still fits
-        length = next((x for x in reversed(lengths[:at]) if left[x] > best.count(x)), 0)
-        if not length:
-            break
-        best.append(length)
-        room -= length
-    waste, tries = room, 0
-
-    def search(room: int, most: int, chosen: list[int]) -> None:
+    best: dict[int, int] = {}
+    waste, at = free, len(lengths)
+    while at := min(at, bisect.bisect_right(lengths, waste)):  # best fit: the longest that still fit
+        at -= 1
+        count = min(left[lengths[at]], waste // lengths[at])
+        if count:
+            best[lengths[at]], waste = count, waste - count * lengths[at]
+    tries, smallest, chosen = 0, lengths[0] if lengths else 0, []
+
+    def search(room: int, below: int) -> None:
+        """Try the lengths before ``below``; different lengths in one filling are few, so this never goes deep."""
         nonlocal best, waste, tries
-        at = bisect.bisect_right(lengths, min(room, most))
         if room < waste:
-            best, waste = list(chosen), room
-        smallest = lengths[0] if lengths else 0
+            best, waste = dict(chosen), room
+        at = min(below, bisect.bisect_right(lengths, room))
         while at and waste and tries < TRIES:
             at -= 1
             length = lengths[at]
-            if left[length] <= chosen.count(length):
-                continue
-            tries += 1
-            # Filling with shorter pieces only is dominated unless two of them beat this one.
-            if 2 * length < room - waste and length * (room // max(1, smallest)) < room - waste:
+            # Shorter pieces alone are dominated unless enough of them can beat the filling at hand.
+            if length * (room // smallest) < room - waste:
                 break
-            chosen.append(length)
-            search(room - length, length, chosen)
-            chosen.pop()
-
-    search(free, free, [])
+            for count in range(min(left[length], room // length), 0, -1):
+                tries += 1
+                chosen.append((length, count))
+                search(room - count * length, at)
+                chosen.pop()
+                if not waste or tries >= TRIES:
+                    break
+
+    search(free, len(lengths))
     return best
 
 
-def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[int, list[int]]]:
-    """(times used, lengths in it) of every filling, which together use up the histogram."""
+def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[int, dict[int, int]]]:
+    """(times used, pieces of each length in it) of every filling, which together use up the histogram."""
     left = {length: count for length, count in histogram.items() if count}
     lengths, plan = sorted(left), []
     while lengths:
         longest = lengths[-1]
         left[longest] -= 1
-        inside = [longest, *fill(capacity - longest, lengths, left)]
+        inside = {longest: 1}
+        for length, count in fill(capacity - longest, lengths, left).items():
+            inside[length] = inside.get(length, 0) + count
         left[longest] += 1
-        kinds = {x: inside.count(x) for x in inside}
-        times = min(left[x] // n for x, n in kinds.items())
+        times = min(left[x] // n for x, n in inside.items())
         plan.append((times, inside))
-        for x, n in kinds.items():
+        for x, n in inside.items():
             left[x] -= times * n
             if not left[x]:
                 del left[x]
@@ -140,8 +143,7 @@ def pack_documents(
     used, slots, sequence = dict(first), [], 0
     for times, inside in plan_sequences(histogram, capacity):
         offset = 0
-        for length in dict.fromkeys(inside):
-            copies = inside.count(length)
+        for length, copies in inside.items():
             slots.append((used[length], sequence, copies, offset))
             used[length] += times * copies
             offset += copies * length

@@ -13,8 +13,9 @@ pieces from all over it, and finds where it begins and ends.
 
 A minimum may lie in a line that many texts hold, whose keeper has the line but
 not the passage around it.  Windows that their keeper does not cover are therefore
-compared again by their whole runs: texts with an equal run meet in its hash, so
-every exactly repeated run is found, again with one pair for each text.
+compared again by their whole runs and by the minima of ``MORE`` further hash
+functions.  Texts with an equal run meet in its hash, so every exactly repeated run
+is found; nearly repeated ones meet as soon as one minimum lies beside the line.
 
 The keeper's copy of a passage stays and all others are reported.  Documents with
 equal texts keep the lowest id; the others are reported as a whole if they are
@@ -36,6 +37,8 @@ from tablelearn.llm.bitmaps import bitmap, may_hold
 
 #: Words in the shortest passage, words in a shingle, hash functions.
 PASSAGE, WIDTH, HASHES = 50, 5, 3
+#: Hash functions for windows that the first ones leave open.
+MORE = 9
 RUN = PASSAGE - WIDTH + 1
 #: Shingles of a run that must be shared for a similarity of 0.8: 2 s / (1 + s) of them.
 SHARED = int(np.ceil(RUN * 1.6 / 1.8))
@@ -91,8 +94,11 @@ def _windows(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None = None
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "node", "span"])
 
 
-def _whole_runs(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """(key, node, span) of every run whose minima are all in the bitmap ``wanted``; key is a hash of the whole run."""
+def _open_runs(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """(key, node, span) of the runs whose minima are all in the bitmap ``wanted``.
+
+    Keys are a hash of the whole run, and its minima by further hash functions.
+    """
     for batch in batches:
         nodes = batch["node"].to_numpy()
         for rows, data, offsets in words.blocks(batch["text"]):
@@ -107,8 +113,15 @@ def _whole_runs(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterat
             key = np.zeros(len(first), np.uint64)
             for j in range(RUN):
                 key = words.mix(key + runs[first + j])
-            within = (first - at[:-1][text[first]]).astype(np.int64)
-            columns = key.view(np.int64), nodes[rows][text[first]], (within << 32) | (within + RUN - 1)
+            found = [(key, first, first)]
+            for k in range(HASHES, HASHES + MORE) if len(first) else ():
+                low = _smallest(runs, k)[first]
+                new = np.flatnonzero(np.concatenate(([True], (low[1:] != low[:-1]) | (first[1:] != first[:-1] + 1))))
+                found.append((low[new], first[new], first[np.concatenate((new[1:], [len(first)])) - 1]))
+            key, first, last = (np.concatenate(part) for part in zip(*found))
+            begin = at[:-1][text[first]]
+            span = ((first - begin).astype(np.int64) << 32) | (last - begin + RUN - 1)
+            columns = key.view(np.int64), nodes[rows][text[first]], span
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "node", "span"])
 
 
@@ -253,7 +266,7 @@ def shared_passages(docs: DataFrame, folder: str, id_col: str = "doc_id", text_c
     left = pairs.select("a", "b", F.explode("windows").alias("w")).join(covers, ["a", "b"], "left")
     covered = F.exists("covers", lambda c: (c["first"] <= F.shiftright("w.span", 32)) & (c["last"] >= F.col("w.span").bitwiseAND(0xFFFFFFFF)))
     uncovered = bits(stored(left.filter(~F.coalesce(covered, F.lit(False))).select("w.key").distinct(), "uncovered"), "key")
-    runs = stored(texts.select("node", "text").mapInArrow(lambda it: _whole_runs(it, uncovered.value), "key long, node long, span long"), "runs")
+    runs = stored(texts.select("node", "text").mapInArrow(lambda it: _open_runs(it, uncovered.value), "key long, node long, span long"), "runs")
     _, exact = compared(runs, _keepers(runs), "runs")
     found = near.unionByName(exact).distinct().withColumn("n_words", F.col("last") - F.col("first") + WIDTH)
 

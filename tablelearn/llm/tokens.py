@@ -11,6 +11,8 @@ import struct
 
 from tokenizers import Tokenizer
 
+from tablelearn.llm.memory import kept
+
 #: Words that a worker remembers; at the limit it starts anew, which changes speed only.
 REMEMBERED = 1_000_000
 #: Marks that never join the letters before them.
@@ -74,13 +76,6 @@ class TextEncoder:
         return _pack(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids)
 
 
-_encoders: dict[int, TextEncoder] = {}
-
-
 def encoder(tokenizer_json: str) -> TextEncoder:
     """This worker's encoder for a tokenizer, kept from task to task."""
-    key = hash(tokenizer_json)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = TextEncoder(tokenizer_json)
-    return _encoders[key]
+    return kept(("tokenizer", hash(tokenizer_json)), lambda: TextEncoder(tokenizer_json))

@@ -2,21 +2,22 @@
 
 A word is a run of bytes other than the six ASCII white-space characters, so
 words of UTF-8 text never need decoding.  Texts arrive as Arrow arrays and are
-handled in blocks of about a megabyte; memory follows the block or, if one text
-is longer than that, the text.
+handled in blocks of about a quarter megabyte; memory follows the block or, if one
+text is longer than that, the text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tablelearn.llm.memory import kept
+
 SPACES = b" \t\n\x0b\x0c\r"
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 U64 = np.uint64
 
 _INSIDE = np.ones(256, bool)
@@ -42,7 +43,6 @@ def multipliers(count: int, seed: int) -> np.ndarray:
     return mix(np.arange(1, count + 1, dtype=U64) + U64(seed << 32)) | U64(1)
 
 
-@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64, from the power 0 on."""
     factors = np.empty((2, size + 1), U64)
@@ -57,6 +57,7 @@ def blocks(
 
     A block has about ``size`` bytes and at most ``rows`` texts.
     """
+    kept("powers", lambda: _powers(BLOCK))
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     if not len(texts):
@@ -92,10 +93,20 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
     """A 64-bit hash of each word; ``lower`` treats A-Z as a-z."""
-    powers, inverse = _powers(max(BLOCK, len(data)))
-    total = np.zeros(len(data) + 1, U64)
-    np.cumsum(((_LOWER[data] if lower else data).astype(U64) + U64(1)) * powers[: len(data)], out=total[1:])
-    return mix((total[end] - total[start]) * inverse[start])
+    powers, inverse = kept("powers", lambda: _powers(BLOCK))
+    out, at = np.zeros(len(start), U64), 0
+    while at < len(start):  # as many words at a time as a block holds
+        upto = max(at + 1, int(np.searchsorted(end, start[at] + BLOCK, "right")))
+        first = start[at]
+        part = data[first : end[upto - 1]]
+        if len(part) > BLOCK:  # one very long word
+            powers, inverse = _powers(len(part))
+        total = np.zeros(len(part) + 1, U64)
+        np.cumsum(((_LOWER[part] if lower else part).astype(U64) + U64(1)) * powers[: len(part)], out=total[1:])
+        begin = start[at:upto] - first
+        out[at:upto] = mix((total[end[at:upto] - first] - total[begin]) * inverse[begin])
+        at = upto
+    return out
 
 
 def shingles(hashes: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
