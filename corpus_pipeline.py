@@ -4,6 +4,10 @@ Every stage takes the documents that the one before it kept and returns a table
 with the same columns; the last returns where each piece of each document lies in
 the training sequences.  ``run`` writes each stage's result as Parquet and hands
 the written table on, so a lost executor never costs more than one stage.
+
+Documents have doc_id, text, lang, source and n_chars; further columns are carried
+along, and names that begin with ``_`` are the stages' own.  An empty table passes
+through all stages.
 """
 
 from __future__ import annotations
