@@ -50,7 +50,7 @@ def test_plans_use_every_piece_and_are_close_to_the_least(seed):
 
 
 def test_a_text_repeated_thousands_of_times_is_one_text(spark):
-    rows = spark.range(20_000).select(F.lit(prose(1, 30).replace("a", "é")).alias("text"), F.lit("xx").alias("lang"))
+    rows = spark.range(20_000).select(F.lit(prose(900, 30).replace("a", "é")).alias("text"), F.lit("xx").alias("lang"))
     rows = rows.unionByName(spark.createDataFrame([(prose(i, 30).upper(), "yy") for i in range(200)], "text string, lang string"))
     model = fit_languages(rows)
     assert model.languages == ["xx", "yy"]
