@@ -63,6 +63,17 @@ def _smallest(runs: np.ndarray, k: int) -> np.ndarray:
     return np.minimum(low[: len(runs) - RUN + 1], low[RUN - step :])
 
 
+def _smallest_at(runs: np.ndarray, first: np.ndarray, k: int) -> np.ndarray:
+    """``_smallest`` of the runs that begin at ``first`` (ascending), looking at no other shingles."""
+    if not len(first):
+        return np.zeros(0, np.uint64)
+    change = np.zeros(len(runs) + 1, np.int32)
+    change[first] += 1
+    change[first + RUN] -= 1
+    inside = np.flatnonzero(np.cumsum(change[:-1]))
+    return _smallest(runs[inside], k)[np.searchsorted(inside, first)]
+
+
 def _windows(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
     """(key, node, span) of every wide compact window; span holds its first and last shingle.
 
@@ -106,16 +117,12 @@ def _open_runs(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterato
             if len(runs) < RUN:
                 continue
             text = np.repeat(np.arange(len(at) - 1), np.diff(at))
-            asked = text[: len(runs) - RUN + 1] == text[RUN - 1 :]
+            first = np.flatnonzero(text[: len(runs) - RUN + 1] == text[RUN - 1 :])
             for k in range(HASHES):
-                asked &= may_hold(wanted, _smallest(runs, k))
-            first = np.flatnonzero(asked)
-            key = np.zeros(len(first), np.uint64)
-            for j in range(RUN):
-                key = words.mix(key + runs[first + j])
-            found = [(key, first, first)]
+                first = first[may_hold(wanted, _smallest_at(runs, first, k))]
+            found = [(words.run_hashes(runs, first, RUN), first, first)]
             for k in range(HASHES, HASHES + MORE) if len(first) else ():
-                low = _smallest(runs, k)[first]
+                low = _smallest_at(runs, first, k)
                 new = np.flatnonzero(np.concatenate(([True], (low[1:] != low[:-1]) | (first[1:] != first[:-1] + 1))))
                 found.append((low[new], first[new], first[np.concatenate((new[1:], [len(first)])) - 1]))
             key, first, last = (np.concatenate(part) for part in zip(*found))

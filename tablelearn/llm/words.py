@@ -109,6 +109,14 @@ def word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: boo
     return out
 
 
+def run_hashes(values: np.ndarray, first: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of each run of ``length`` values that begins at ``first``, at the cost of one pass."""
+    powers, inverse = kept("powers", lambda: _powers(BLOCK)) if len(values) <= BLOCK else _powers(len(values))
+    total = np.zeros(len(values) + 1, U64)
+    np.cumsum(values * powers[: len(values)], out=total[1:])
+    return mix((total[first + length] - total[first]) * inverse[first])
+
+
 def shingles(hashes: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's runs of ``width`` words, and the index of each text's first one.
 
