@@ -274,7 +274,8 @@ def shared_passages(docs: DataFrame, folder: str, id_col: str = "doc_id", text_c
     covered = F.exists("covers", lambda c: (c["first"] <= F.shiftright("w.span", 32)) & (c["last"] >= F.col("w.span").bitwiseAND(0xFFFFFFFF)))
     uncovered = bits(stored(left.filter(~F.coalesce(covered, F.lit(False))).select("w.key").distinct(), "uncovered"), "key")
     runs = stored(texts.select("node", "text").mapInArrow(lambda it: _open_runs(it, uncovered.value), "key long, node long, span long"), "runs")
-    _, exact = compared(runs, _keepers(runs), "runs")
+    # Written, so that the join with them can split a key that very many texts have.
+    _, exact = compared(runs, stored(_keepers(runs), "run-keepers"), "runs")
     found = near.unionByName(exact).distinct().withColumn("n_words", F.col("last") - F.col("first") + WIDTH)
 
     lowest = first.select("node", "kept_doc_id")
