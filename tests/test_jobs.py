@@ -114,10 +114,11 @@ def test_batch_scoring_covers_every_incident(spark, sf01):
 
 
 def test_train_only_vocabulary_is_a_subset_of_training_terms(spark, odd):
-    full = {r["term"] for r in incidents.descript_vocabulary(spark, odd).collect()}
+    part = incidents.with_part(incidents.labelled(incidents.documents(incidents.incidents(spark, odd)))).filter("part = 'train'")
+    seen = {r["t"] for r in part.select(F.explode("filtered").alias("t")).distinct().collect()}
     train = incidents.descript_vocabulary_train_only(spark, odd).collect()
     assert all(r["doc_freq"] >= 5 and r["total_count"] >= r["doc_freq"] for r in train)
-    assert {r["term"] for r in train} <= full | {r["term"] for r in train}
+    assert train and {r["term"] for r in train} <= seen
     m = incidents.text_classifier_train_vocab(spark, odd).first()
     assert m["vocabulary_size"] == len(train)
 
@@ -156,7 +157,7 @@ def test_binned_auc_is_close_to_exact(spark, sf01):
     r = passengers.holdout_auc_binned(spark, sf01).first()
     assert abs(r["auc_binned"] - r["auc_exact"]) <= 0.01
     h = passengers.holdout_auc(spark, sf01).first()
-    assert h["auc"] == pytest.approx(r["auc_exact"]) and h["auc"] > 0.7
+    assert h["auc"] == pytest.approx(r["auc_exact"]) and h["auc"] >= 0.75
 
 
 def test_passenger_feature_vectors_in_order(spark, odd):
