@@ -55,7 +55,9 @@ class KeyedTables:
         numbers = [int(n.removesuffix(".json")) for n in names if n.endswith(".json") and n[0].isdigit()]
         if not numbers:
             return {"number": -1, "buckets": None, "folders": {}, "batches": {}}
-        text = "".join(r.value for r in self.spark.read.text(f"{self.root}/commits/{max(numbers):012}.json", wholetext=True).collect())
+        stream = fs.open(self._path(f"commits/{max(numbers):012}.json"))
+        text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        stream.close()
         return json.loads(text) | {"number": max(numbers)}
 
     def _publish(self, state: dict) -> None:
@@ -92,7 +94,8 @@ class KeyedTables:
 
     def near(self, name: str, rows: DataFrame) -> DataFrame:
         """The stored rows in the buckets of ``rows``, among them all that have one of their keys."""
-        return self._folders(name, self._state(), self._touched(name, rows))
+        state = self._state()
+        return self._folders(name, state, self._touched(name, rows) if state["folders"].get(name) else [])
 
     def commit(self, changes: Mapping[str, DataFrame], batch: tuple[str, int] | None = None) -> None:
         """Put rows into their tables, in place of stored rows with the same key.
@@ -111,10 +114,12 @@ class KeyedTables:
             touched = self._touched(name, new)
             if not touched:
                 continue
-            replaced = new.select(*[F.col(c).alias(f"_{c}") for c in table.key])
-            same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in table.key]
-            kept = self._folders(name, state, touched).join(replaced, same, "left_anti")
-            merged = kept.unionByName(new).withColumn(BUCKET, self._bucket(name))
+            merged = new
+            if state["folders"].get(name):
+                replaced = new.select(*[F.col(c).alias(f"_{c}") for c in table.key])
+                same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in table.key]
+                merged = self._folders(name, state, touched).join(replaced, same, "left_anti").unionByName(new)
+            merged = merged.withColumn(BUCKET, self._bucket(name))
             merged.repartition(BUCKET).write.partitionBy(BUCKET).parquet(f"{self.root}/{name}/{run}")
             state["folders"].setdefault(name, {}).update({str(b): f"{name}/{run}" for b in touched})
         if batch:
