@@ -154,7 +154,8 @@ def fit_chain(sample: DataFrame, text_col: str, categories: list[str]) -> Chain:
         done = parts[0]
         for part in parts[1:]:
             done = done.unionByName(part)
-        done = done.cache()
+        # Without this each category would have three times the partitions of the one before.
+        done = done.coalesce(PARTS).cache()
         held = done.filter(F.col(name).isNotNull()).select("p", F.col(name).cast("double").alias("label")).toArrow()
         chain.cuts[name] = best_cut(held["p"].to_numpy(), held["label"].to_numpy())
         rows = done.withColumn("before", F.concat("before", F.array("p"))).drop("p")
