@@ -85,9 +85,18 @@ MEASURES_AT = [f"at_{m}" for m in MEASURES]
 COVARIANCE = [f"c{i}{j}" for i, j in _pairs()]
 
 
+def _of_part(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Add each row's numbers from a table of parts.
+
+    Those of all documents (part 0) are one broadcast row, so that no join key holds half of the rows.
+    """
+    everyone = table.filter("part = 0").drop("part")
+    return rows.filter("part <> 0").join(table, "part").unionByName(rows.filter("part = 0").crossJoin(F.broadcast(everyone)))
+
+
 def _distance(rows: DataFrame, estimate: DataFrame) -> DataFrame:
     """Add the squared Mahalanobis distance to each row's group."""
-    rows = rows.join(estimate, "part")
+    rows = _of_part(rows, estimate)
     for i, m in enumerate(MEASURES):
         rest = F.col(m) - F.col(f"at_{m}")
         for k in range(i):
@@ -142,13 +151,13 @@ def reject_outliers(docs: DataFrame, folder: str, id_col: str = "doc_id", text_c
     sizes = stored(core.groupBy("part").agg(F.count("*").alias("size")), "sizes")
 
     middle = core.groupBy("part").agg(*[F.percentile_approx(m, 0.5).alias(f"at_{m}") for m in MEASURES])
-    spread = core.join(middle, "part").groupBy("part", *MEASURES_AT).agg(*[(1.4826 * F.percentile_approx(F.abs(F.col(m) - F.col(f"at_{m}")), 0.5)).alias(f"s_{m}") for m in MEASURES])
+    spread = _of_part(core, stored(middle, "middle")).groupBy("part", *MEASURES_AT).agg(*[(1.4826 * F.percentile_approx(F.abs(F.col(m) - F.col(f"at_{m}")), 0.5)).alias(f"s_{m}") for m in MEASURES])
     start = spread.withColumns({f"c{i}{j}": F.col(f"s_m{i}") ** 2 if i == j else F.lit(0.0) for i, j in _pairs()})
     estimate = stored(_factor(_blended(start.select("part", *MEASURES_AT, *COVARIANCE), sizes).withColumn("scale", F.lit(1.0))), "estimate-0")
     for step in range(1, STEPS + 1):
         far = _distance(core, estimate)
         edge = far.groupBy("part").agg(F.percentile_approx("distance", CORE).alias("edge"))
-        near = far.join(edge, "part").filter("distance <= edge")
+        near = _of_part(far, stored(edge, f"edge-{step}")).filter("distance <= edge")
         estimate = stored(_factor(_blended(_estimate(near), sizes).withColumn("scale", F.lit(1.0))), f"estimate-{step}")
     # The core is narrower than the whole: scale distances so that their median is that of normal data.
     scale = _distance(core, estimate).groupBy("part").agg(F.greatest(F.percentile_approx("distance", 0.5) / MEDIAN, F.lit(1.0)).alias("scale"))
