@@ -14,7 +14,9 @@ one class only, or that no word tells apart, gets its share as a constant.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -120,7 +122,7 @@ def fit_chain(sample: DataFrame, text_col: str, categories: list[str]) -> Chain:
         F.pmod(F.xxhash64(text_col), F.lit(FOLDS)).alias("fold"),
         F.array().cast("array<double>").alias("before"),
         *categories,
-    ).repartition(PARTS, "fold", "columns").cache()
+    ).repartition(PARTS).cache()
     chain = Chain(categories)
     for k, name in enumerate(categories):
         data = rows.withColumn("label", F.col(name).cast("double"))
@@ -135,25 +137,27 @@ def fit_chain(sample: DataFrame, text_col: str, categories: list[str]) -> Chain:
         data = data.withColumn("features", _features(chosen, k)).cache()
         known = data.filter("label is not null")
         learner = LogisticRegression(regParam=PENALTY, maxIter=30, standardization=False, probabilityCol="p")
-        model = learner.fit(known)
+        with ThreadPoolExecutor(FOLDS + 1) as pool:
+            whole = pool.submit(learner.fit, known)
+
+            def held_out(fold: int) -> DataFrame:
+                """The fold with probabilities of a model of the other folds.  Telling words are chosen anew, so that its own labels play no part."""
+                other = data.filter((F.col("fold") != fold) & F.col("label").isNotNull())
+                n, ones = other.agg(F.count("label"), F.sum("label")).first()
+                inside = _telling(other, n, ones) if n and ones not in (0, n) else []
+                if ones not in (None, 0, n) and (inside or k):
+                    fitted = learner.fit(other.withColumn("features", _features(inside, k)))
+                else:
+                    inside, fitted = chosen, whole.result()
+                left = data.filter(F.col("fold") == fold).withColumn("features", _features(inside, k))
+                return fitted.transform(left).select(*rows.columns, vector_to_array("p")[1].alias("p"))
+
+            parts = list(pool.map(held_out, range(FOLDS)))
+            model = whole.result()
         weights, found = np.zeros(COLUMNS + k + 1), model.coefficients.toArray()
         weights[chosen], weights[COLUMNS : COLUMNS + k], weights[-1] = found[: len(chosen)], found[len(chosen) :], model.intercept
         chain.weights.append(weights)
-        parts = []
-        for fold in range(FOLDS):
-            # Telling words are chosen anew, so that a fold's own labels play no part in its probabilities.
-            other = data.filter((F.col("fold") != fold) & F.col("label").isNotNull())
-            n, ones = other.agg(F.count("label"), F.sum("label")).first()
-            inside, fitted = chosen, model
-            if n and ones not in (0, n):
-                inside = _telling(other, n, ones)
-                fitted = learner.fit(other.withColumn("features", _features(inside, k))) if inside or k else model
-                inside = inside if inside or k else chosen
-            left = data.filter(F.col("fold") == fold).withColumn("features", _features(inside, k))
-            parts.append(fitted.transform(left).select(*rows.columns, vector_to_array("p")[1].alias("p")))
-        done = parts[0]
-        for part in parts[1:]:
-            done = done.unionByName(part)
+        done = reduce(DataFrame.unionByName, parts)
         # Without this each category would have three times the partitions of the one before.
         done = done.coalesce(PARTS).cache()
         held = done.filter(F.col(name).isNotNull()).select("p", F.col(name).cast("double").alias("label")).toArrow()
