@@ -87,6 +87,15 @@ class Moments:
         intercept = float(self.means[y] - weights @ self.means[at])
         return LinearModel(tuple(features), tuple(float(w) for w in weights), intercept, self.rows)
 
+    def inverse(self, features: Sequence[str]) -> np.ndarray | None:
+        """Inverse covariance of some columns; None if one is constant or they are collinear."""
+        at = [self.columns.index(f) for f in features]
+        cov = self.cov[np.ix_(at, at)]
+        scale = np.sqrt(np.diag(cov))
+        if not scale.all() or np.linalg.eigvalsh(cov / np.outer(scale, scale))[0] < 1e-10:
+            return None
+        return np.linalg.inv(cov / np.outer(scale, scale)) / np.outer(scale, scale)
+
     def squared_error(self, model: LinearModel, label: str) -> float:
         """Mean squared error of a model on the rows behind these moments."""
         at, y = [self.columns.index(f) for f in model.features], self.columns.index(label)
@@ -155,10 +164,9 @@ def significance(fitted: Moments, features: Sequence[str], label: str) -> list[t
     terms = [*zip(features, model.weights), ("intercept", model.intercept)]
     freedom = fitted.rows - len(features) - 1
     cov, means = fitted.cov[np.ix_(at, at)], fitted.means[at]
-    scale = np.sqrt(np.diag(cov))
-    if freedom <= 0 or not scale.all() or np.linalg.eigvalsh(cov / np.outer(scale, scale))[0] < 1e-10:
+    inverse = fitted.inverse(features)
+    if freedom <= 0 or inverse is None:
         return [(term, weight, None, None, None, None) for term, weight in terms]
-    inverse = np.linalg.inv(cov / np.outer(scale, scale)) / np.outer(scale, scale)
     noise = fitted.squared_error(model, label) * fitted.rows / freedom
     errors = np.sqrt(noise / fitted.rows * np.append(np.diag(inverse), 1.0 + means @ inverse @ means)).tolist()
     inflation = [*np.maximum(1.0, np.diag(inverse) * np.diag(cov)).tolist(), None]
@@ -167,3 +175,27 @@ def significance(fitted: Moments, features: Sequence[str], label: str) -> list[t
         t = weight / error if error else None
         out.append((term, weight, error, t, None if t is None else round(two_sided_p(t, freedom), 6), vif))
     return out
+
+
+def influence(rows: DataFrame, fitted: Moments, features: Sequence[str], label: str) -> DataFrame:
+    """Add how strongly each row that was fitted on pulls the fit: residual, leverage, studentized_residual and cooks_distance.
+
+    Leverage needs the moments alone, so every row is judged by an expression over its own
+    columns.  All but the residual are NULL if rows are too few or features collinear, the
+    last two also where the fit is exact or a row alone decides a weight.
+    """
+    model, inverse, size = fitted.fit(features, label), fitted.inverse(features), len(features) + 1
+    rows = rows.withColumn("residual", F.col(label) - model.prediction())
+    nothing = F.lit(None).cast("double")
+    if inverse is None or fitted.rows <= size:
+        return rows.withColumns({"leverage": nothing, "studentized_residual": nothing, "cooks_distance": nothing})
+    means = [float(fitted.means[fitted.columns.index(f)]) for f in features]
+    # In these directions the covariance is the identity, so the distance from the centre is a sum of squares.
+    directions = np.linalg.cholesky(inverse).T
+    centred = [F.col(f).cast("double") - F.lit(m) for f, m in zip(features, means)]
+    parts = [sum((F.lit(float(w)) * x for w, x in zip(line[i:], centred[i:])), F.lit(0.0)) for i, line in enumerate(directions)]
+    rows = rows.withColumn("leverage", F.least(F.lit(1.0), (1.0 + sum((p * p for p in parts), F.lit(0.0))) / float(fitted.rows)))
+    noise = math.sqrt(fitted.squared_error(model, label) * fitted.rows / (fitted.rows - size))
+    left = F.when(1.0 - F.col("leverage") >= 1e-9, 1.0 - F.col("leverage"))
+    rows = rows.withColumn("studentized_residual", F.col("residual") / (F.lit(noise or None).cast("double") * F.sqrt(left)))
+    return rows.withColumn("cooks_distance", F.col("studentized_residual") ** 2 * F.col("leverage") / (size * left))

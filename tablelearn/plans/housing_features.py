@@ -1,4 +1,4 @@
-"""Which features the home-value regression needs: ablation and significance.
+"""Which features and tracts shape the home-value regression: ablation, significance and influence.
 
 All fits of a job are solved from the moments of one pass over the training tracts.
 """
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.operators import columns
-from tablelearn.operators.linear import moments, significance
+from tablelearn.operators.linear import influence, moments, significance
 from tablelearn.plans.housing import KEY, LABEL, tracts, usable_tracts, with_part
 from tablelearn.session import run_dir
 from tablelearn.sources.tables import TRACT_FEATURES
@@ -51,3 +51,11 @@ def weight_significance(spark: SparkSession, base: str) -> DataFrame:
     train = with_part(usable_tracts(tracts(spark, base))).filter(F.col("part") == "train")
     rows = significance(moments(train, [*TRACT_FEATURES, LABEL]), TRACT_FEATURES, LABEL)
     return spark.createDataFrame(rows, "term string, weight double, std_error double, t_value double, p_value double, vif double")
+
+
+def influential_tracts(spark: SparkSession, base: str) -> DataFrame:
+    """Residual, leverage and Cook's distance of every training tract: a doubtful tract with
+    a high distance is worth a check before it distorts the weights."""
+    train, _ = _parts(spark, base, "housing_influential_tracts")
+    judged = influence(train, moments(train, [*TRACT_FEATURES, LABEL]), TRACT_FEATURES, LABEL)
+    return judged.select(KEY, "residual", "leverage", "studentized_residual", "cooks_distance")
