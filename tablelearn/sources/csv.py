@@ -9,6 +9,8 @@ with their raw text instead of failing the job or being silently dropped.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,9 +35,9 @@ CORRUPT = "_corrupt_record"
 
 # Spark reads both an empty unquoted field and a quoted empty field as the
 # empty string, so NULL and empty text would collapse.  The reader maps a
-# quoted empty field to this control character and turns it back into empty
-# text afterwards; an empty unquoted field stays NULL.
-EMPTY_MARK = "\u0001"
+# quoted empty field to a mark drawn anew for each read, which no text equals,
+# and turns it back into empty text afterwards; an empty unquoted field stays
+# NULL.
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -58,14 +60,15 @@ def read_typed_csv(
     reader = spark.read.option("multiLine", "true").option("mode", "PERMISSIVE")
     for k, v in ROUND_TRIP_OPTIONS.items():
         reader = reader.option(k, v)
-    reader = reader.option("emptyValue", EMPTY_MARK)
+    empty_mark = uuid.uuid4().hex
+    reader = reader.option("emptyValue", empty_mark)
     fields = list(schema.fields)
     if with_rejects:
         schema = T.StructType(fields + [T.StructField(CORRUPT, T.StringType())])
         reader = reader.option("columnNameOfCorruptRecord", CORRUPT)
     df = reader.schema(schema).csv(path)
     restored = [
-        F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        F.when(F.col(f.name) == empty_mark, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, T.StringType)
         else F.col(f.name)
         for f in fields

@@ -241,7 +241,7 @@ def test_csv_round_trip_keeps_null_empty_and_awkward_text(spark, tmp_path):
     # Made-up rows with the characters a CSV writer tends to lose.
     rows = [
         (1, None, None), (2, "", 0.0), (3, "  padded  ", -1.5), (4, 'say "hi", twice', 2.0),
-        (5, "line one\nline two\r\n", None), (6, "tab\tand ünïcödé", float("nan")), (7, "\\N", 1e-300),
+        (5, "line one\nline two\r\n", None), (6, "tab\tand ünïcödé", float("nan")), (7, "\\N", 1e-300), (8, "\u0001", 3.0),
     ]
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("s", T.StringType()),
                            T.StructField("v", T.DoubleType())])
