@@ -1,6 +1,6 @@
-"""Which features and tracts shape the home-value regression: ablation, significance and influence.
+"""Which features and tracts shape the home-value regression: ablation, significance, influence and capped values.
 
-All fits of a job are solved from the moments of one pass over the training tracts.
+Least-squares fits of a job are solved from the moments of one pass over the training tracts.
 """
 
 from __future__ import annotations
@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.operators import columns
+from tablelearn.operators.censored import fit_censored
 from tablelearn.operators.linear import influence, moments, significance
 from tablelearn.plans.housing import KEY, LABEL, tracts, usable_tracts, with_part
 from tablelearn.session import run_dir
 from tablelearn.sources.tables import TRACT_FEATURES
 
+#: Home values are recorded as these limits where they lie beyond them.
+LOWEST, HIGHEST = 5.0, 50.0
+
 
 def _parts(spark: SparkSession, base: str, job: str) -> tuple[DataFrame, DataFrame]:
     """Training and hold-out tracts, written once because a job reads them several times."""
@@ -59,3 +63,14 @@ def influential_tracts(spark: SparkSession, base: str) -> DataFrame:
     train, _ = _parts(spark, base, "housing_influential_tracts")
     judged = influence(train, moments(train, [*TRACT_FEATURES, LABEL]), TRACT_FEATURES, LABEL)
     return judged.select(KEY, "residual", "leverage", "studentized_residual", "cooks_distance")
+
+
+def capped_value_fit(spark: SparkSession, base: str) -> DataFrame:
+    """Weights of the regression, and the error's standard deviation, if values at the limits
+    count as "at least" and "at most" and so no longer flatten the weights.
+
+    Every weight is NULL if the training tracts leave more than one best answer, or none."""
+    train, _ = _parts(spark, base, "housing_capped_value_fit")
+    model = fit_censored(train, TRACT_FEATURES, LABEL, LOWEST, HIGHEST)
+    weights = [*model.linear.weights, model.linear.intercept, model.sigma] if model else [None] * (len(TRACT_FEATURES) + 2)
+    return spark.createDataFrame(list(zip([*TRACT_FEATURES, "intercept", "sigma"], weights)), "term string, weight double")
