@@ -97,7 +97,7 @@ def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = documents(spark, sf_dir)
     sample = labelled_sample(spark, sf_dir, docs).select("text", (1 - F.col("quality")).alias("junk"), "toxic")
-    chain = fit_chain(sample, "text", ["junk", "toxic"])
+    chain = fit_chain(sample, "text", ["junk", "toxic"], run_dir(spark, "toxicity", sf_dir))
     found = docs.select("doc_id", toxicity_of(chain, F.col("text")).alias("p"))
     return found.filter(F.col("p.toxic") >= chain.cuts["toxic"]).select("doc_id", F.col("p.toxic").alias("toxic"), F.col("p.junk").alias("junk"))
 

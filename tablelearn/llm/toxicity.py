@@ -115,14 +115,21 @@ def best_cut(p: np.ndarray, label: np.ndarray) -> float:
     return float((p[best] + p[min(best + 1, len(p) - 1)]) / 2)
 
 
-def fit_chain(sample: DataFrame, text_col: str, categories: list[str]) -> Chain:
-    """Fit on a bounded labelled sample with a 0/1 column for each category; null labels are left out of that category."""
+def fit_chain(sample: DataFrame, text_col: str, categories: list[str], folder: str) -> Chain:
+    """Fit on a bounded labelled sample with a 0/1 column for each category; null labels are left out of that category.
+
+    The sample's columns and each category's held-out probabilities are written
+    to ``folder``, so that no plan holds those of the categories before it.
+    """
+    spark = sample.sparkSession
     rows = sample.select(
         F.arrow_udf(_columns, "array<int>")(text_col).alias("columns"),
         F.pmod(F.xxhash64(text_col), F.lit(FOLDS)).alias("fold"),
         F.array().cast("array<double>").alias("before"),
         *categories,
-    ).repartition(PARTS).cache()
+    )
+    rows.repartition(PARTS).write.parquet(f"{folder}/sample")
+    rows = spark.read.parquet(f"{folder}/sample")
     chain = Chain(categories)
     for k, name in enumerate(categories):
         data = rows.withColumn("label", F.col(name).cast("double"))
@@ -158,8 +165,10 @@ def fit_chain(sample: DataFrame, text_col: str, categories: list[str]) -> Chain:
         weights[chosen], weights[COLUMNS : COLUMNS + k], weights[-1] = found[: len(chosen)], found[len(chosen) :], model.intercept
         chain.weights.append(weights)
         done = reduce(DataFrame.unionByName, parts)
-        # Without this each category would have three times the partitions of the one before.
-        done = done.coalesce(PARTS).cache()
+        # Without coalesce each category would have three times the partitions of the one before.
+        done.coalesce(PARTS).write.parquet(f"{folder}/held_out_{k}")
+        data.unpersist()
+        done = spark.read.parquet(f"{folder}/held_out_{k}")
         held = done.filter(F.col(name).isNotNull()).select("p", F.col(name).cast("double").alias("label")).toArrow()
         chain.cuts[name] = best_cut(held["p"].to_numpy(), held["label"].to_numpy())
         rows = done.withColumn("before", F.concat("before", F.array("p"))).drop("p")

@@ -161,14 +161,14 @@ def test_cut_separates_labels_below_one_half():
     assert best_cut(np.array([0.2, 0.9]), np.array([0, 0])) == 0.5
 
 
-def test_quality_and_toxicity_learn_from_labels(spark, docs):
+def test_quality_and_toxicity_learn_from_labels(spark, docs, folder):
     # Made-up junk marks and a made-up insult.
     rows = [(prose(i, 40).replace(" ", "### " if i % 2 else " ") + (" zzinsult" if i % 3 == 0 else ""), 1 - i % 2, int(i % 3 == 0)) for i in range(120)]
     sample = spark.createDataFrame(rows, "text string, quality int, toxic int")
     score = rule_score(fit_rules(sample.select(text_statistics(F.col("text")).alias("v"), "quality"), "v", "quality"), "v")
     scored = sample.select("quality", text_statistics(F.col("text")).alias("v")).withColumn("s", score).collect()
     assert all((r.s >= 0.5) == (r.quality == 1) for r in scored)
-    chain = fit_chain(sample.select("text", (1 - F.col("quality")).alias("junk"), "toxic"), "text", ["junk", "toxic"])
+    chain = fit_chain(sample.select("text", (1 - F.col("quality")).alias("junk"), "toxic"), "text", ["junk", "toxic"], folder)
     found = sample.select("toxic", toxicity_of(chain, F.col("text")).alias("p")).collect()
     assert all((r.p.toxic >= 0.5) == (r.toxic == 1) for r in found)
     assert docs.select(toxicity_of(chain, F.col("text")).alias("p")).count() == 13
