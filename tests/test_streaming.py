@@ -163,3 +163,21 @@ def test_upsert_is_idempotent_and_order_free(spark, odd):
     incidents.upsert(spark, f"{root}/t", a)
     last = incidents.upsert(spark, f"{root}/t", raw)
     assert_same(last, odd, oracle_queries()["incident_latest_upsert"])
+
+
+@pytest.fixture(scope="module")
+def folders(spark):
+    """Tables that are folders of part files, whose names don't tell the table."""
+    src = tempfile.mkdtemp(prefix="folders-", dir="/tmp")
+    for name in ("incidents", "digit_images", "digit_labels"):
+        spark.read.parquet(os.path.join(data_dir("odd"), f"{name}.parquet")).repartition(2).write.parquet(f"{src}/{name}.parquet")
+    return src
+
+
+def test_ingest_reads_part_files_and_those_that_arrive_later(spark, odd, folders):
+    out = f"{tempfile.mkdtemp(prefix='seen-', dir='/tmp')}/out"
+    first = incident_stream.stream_ingest(spark, folders, out).count()
+    assert first == incident_stream.stream_ingest(spark, odd).count() > 0
+    later = spark.read.parquet(os.path.join(odd, "incidents.parquet")).withColumn("incident_id", F.col("incident_id") + 10**9)
+    later.coalesce(1).write.mode("append").parquet(f"{folders}/incidents.parquet")
+    assert incident_stream.stream_ingest(spark, folders, out).count() == 2 * first
