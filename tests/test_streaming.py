@@ -181,3 +181,8 @@ def test_ingest_reads_part_files_and_those_that_arrive_later(spark, odd, folders
     later = spark.read.parquet(os.path.join(odd, "incidents.parquet")).withColumn("incident_id", F.col("incident_id") + 10**9)
     later.coalesce(1).write.mode("append").parquet(f"{folders}/incidents.parquet")
     assert incident_stream.stream_ingest(spark, folders, out).count() == 2 * first
+
+
+def test_hourly_counts_read_part_files(spark, folders):
+    hours = incident_stream.hourly_counts_watermarked(spark, folders)
+    assert hours.agg(F.sum("incidents")).first()[0] > 0
