@@ -186,3 +186,8 @@ def test_ingest_reads_part_files_and_those_that_arrive_later(spark, odd, folders
 def test_hourly_counts_read_part_files(spark, folders):
     hours = incident_stream.hourly_counts_watermarked(spark, folders)
     assert hours.agg(F.sum("incidents")).first()[0] > 0
+
+
+def test_digit_rows_from_part_files(spark, odd, folders):
+    rows = digit_stream.stream_training_rows(spark, folders).select("image_id", "label")
+    assert sorted(rows.collect()) == sorted(digits.training_table(spark, odd).select("image_id", "label").collect()) != []
