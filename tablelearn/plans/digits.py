@@ -31,6 +31,8 @@ SAMPLE_FRACTION = 0.07
 REG_PARAM = 0.3
 MAX_ITER = 20
 SEED = 42
+#: Images in one partition of the rows that the logistic model learns from, about 100 MB of vectors.
+FIT_ROWS = 16_384
 
 
 def image_table(spark: SparkSession, base: str) -> DataFrame:
@@ -223,13 +225,21 @@ def _accuracy_row(spark: SparkSession, table: DataFrame, predictions: DataFrame)
     )
 
 
+def fit_rows(table: DataFrame) -> DataFrame:
+    """Training rows in partitions of at most about ``FIT_ROWS``.
+
+    Pixels compress well, so one part of a file holds more vectors than a task should.
+    """
+    train = table.filter(F.col("split") == "train").select(KEY, "features", F.col("label").cast("double"))
+    return sampling.stable_layout(train, KEY, FIT_ROWS)
+
+
 def fit_logistic(table: DataFrame) -> LogisticRegressionModel:
-    train = table.filter(F.col("split") == "train").select("features", F.col("label").cast("double"))
     lr = LogisticRegression(
         featuresCol="features", labelCol="label", family="multinomial", regParam=REG_PARAM,
         elasticNetParam=0.0, maxIter=MAX_ITER,
     )
-    return lr.fit(train)
+    return lr.fit(fit_rows(table))
 
 
 def logistic_classifier(spark: SparkSession, base: str) -> DataFrame:

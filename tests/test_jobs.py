@@ -341,3 +341,10 @@ def test_fare_by_outcome_against_brute_force(spark, folder):
         # Fewer than 10,000 rows per group: the summary is exact.
         for col, p in zip(["fare_q1", "fare_median", "fare_q3"], passengers.FARE_QUARTILES):
             assert r[col] == fares[max(0, math.ceil(p * n) - 1)]
+
+
+def test_partitions_of_digit_vectors_grow_with_their_number(spark, monkeypatch):
+    monkeypatch.setattr(digits, "FIT_ROWS", 2)
+    table = spark.range(100).selectExpr("id AS image_id", "'train' AS split", "array(0.0D) AS features", "1 AS label").coalesce(1)
+    rows = digits.fit_rows(table)
+    assert rows.rdd.getNumPartitions() == 50 and rows.count() == 100
