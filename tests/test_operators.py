@@ -106,6 +106,13 @@ def test_vocabulary_and_counts_small_case(spark):
     assert entries == [(0, 0, 3), (0, 1, 1), (1, 0, 1), (1, 1, 1), (2, 1, 1)]
 
 
+def test_terms_are_counted_within_their_row(spark):
+    docs = [(None, ["b", "a", "b"]), (1, None), (2, ["é", "z", "é", "é"]), (3, [])]
+    counts = features.term_counts(spark.createDataFrame(docs, "d long, t array<string>"), "d", "t")
+    assert {tuple(r) for r in counts.collect()} == {(None, "a", 1), (None, "b", 2), (2, "z", 1), (2, "é", 3)}
+    assert "Aggregate" not in counts._jdf.queryExecution().toString()
+
+
 def test_least_squares_matches_numpy(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(500, 3)) * [1.0, 100.0, 0.01] + [0, 400, 1]
