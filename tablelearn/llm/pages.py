@@ -2,14 +2,15 @@
 
 A page is a list of lines, one for each block of text.  Elements that say what they
 are (menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts)
-give no lines.  If the page marks its article, the lines in it are the main text.
+give no lines.
 
-Pages that mark none are paired with the nearest pages by URL path on their host.
-The lines of a pair are aligned by their longest common subsequence, and lines that
-both have in common are the site's, not the article's, and are deleted.  Lines inside
-a marked article are not: pages with the same article, or the same quotation, share
-lines that belong to it.  For the same reason a neighbour that shares more than
-``COPY`` of the text counts as a copy and deletes nothing.
+Every page is paired with the nearest pages by URL path on its host.  The lines of a
+pair are aligned by their longest common subsequence, and what both have in common is
+the site's, not the article's, and is deleted.  A page that marks its articles is judged
+by whole articles: one with lines of its own keeps those that it shares, such as a
+quotation, while one that neighbours have too, such as a teaser, goes.  What stands
+outside of marked articles goes as well.  A neighbour that shares more than ``COPY`` of
+the text counts as a copy and deletes nothing.
 
 Defined results: null and empty pages have an empty text.  A page that is alone on its
 host, or has nothing but copies beside it, keeps all lines.  Repeated rows each get a
@@ -51,21 +52,21 @@ ENDED_BY = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "op
 
 
 class _Page(HTMLParser):
-    """Lines of a page as (text, whether it stands in the marked article)."""
+    """Lines of a page as (text, number of the marked article that it stands in, or 0)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, bool]] = []
+        self.lines: list[tuple[str, int]] = []
         self.text: list[str] = []
         self.skipped, self.depth = "", 0  # the element that is left out, and how many of its kind are open
         self.article, self.inside = "", 0
-        self.marked = False
+        self.articles = 0
 
     def _close_line(self) -> None:
         if self.text:
             text = " ".join("".join(self.text).split())
             if text:
-                self.lines.append((text, self.inside > 0))
+                self.lines.append((text, self.articles if self.inside else 0))
             self.text = []
 
     def _no_article(self, tag: str, given: dict) -> bool:
@@ -95,7 +96,7 @@ class _Page(HTMLParser):
         elif self.inside:
             self.inside += tag == self.article
         elif tag == "article" or given.get("itemprop") == "articleBody":
-            self.article, self.inside, self.marked = tag, 1, True
+            self.article, self.inside, self.articles = tag, 1, self.articles + 1
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         if not self.skipped and tag not in INLINE:
@@ -118,13 +119,23 @@ class _Page(HTMLParser):
             self.text.append(data)
 
 
-def page_lines(html: str) -> tuple[list[str], bool]:
-    """Lines of a page that may be its article, and whether the page marks them as such."""
+def page_parts(html: str) -> tuple[list[str], list[int], bool]:
+    """Lines of a page, the part that each belongs to, and whether the page marks its articles.
+
+    Parts are the marked articles, with -1 for lines outside of them, or else the single lines.
+    """
     page = _Page()
     page.feed(html)
     page.close()
     page._close_line()
-    return [text for text, inside in page.lines if inside or not page.marked], page.marked
+    marked = page.articles > 0
+    return [text for text, _ in page.lines], [article - 1 if marked else i for i, (_, article) in enumerate(page.lines)], marked
+
+
+def page_lines(html: str) -> tuple[list[str], bool]:
+    """Lines of a page that may be its article, and whether the page marks them as such."""
+    lines, parts, marked = page_parts(html)
+    return [text for text, part in zip(lines, parts) if part >= 0], marked
 
 
 def _bits(a: np.ndarray, b: np.ndarray) -> list[int]:
@@ -180,23 +191,25 @@ def common_lines(a: np.ndarray, b: np.ndarray) -> list[int]:
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        read = [page_lines(html) for html in batch["html"].to_pylist()]
-        lines, marked = pa.array([x for x, _ in read], pa.list_(pa.string())), pa.array([m for _, m in read], pa.bool_())
-        yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], lines, marked], ["page_id", "url", "lines", "marked"])
+        read = [page_parts(html) for html in batch["html"].to_pylist()]
+        lines, parts = pa.array([x for x, _, _ in read], pa.list_(pa.string())), pa.array([p for _, p, _ in read], pa.list_(pa.int32()))
+        yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], lines, parts], ["page_id", "url", "lines", "parts"])
 
 
-def _own_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Indices of the lines that a page doesn't share with either neighbour."""
+def _shared_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parts of a page without a line that it doesn't share with a neighbour."""
     for batch in batches:
-        kept = []
-        for hashes, sizes, *others in zip(*(batch[c].to_pylist() for c in ("hashes", "sizes", "before", "after"))):
+        found = []
+        for hashes, sizes, parts, *others in zip(*(batch[c].to_pylist() for c in ("hashes", "sizes", "parts", "before", "after"))):
+            size = lambda lines: sum(sizes[i] for i in lines if parts[i] >= 0)
             shared: set[int] = set()
             for other in others:
                 same = common_lines(np.array(hashes), np.array(other)) if other else []
-                if sum(sizes[i] for i in same) <= COPY * sum(sizes):
+                if size(same) <= COPY * size(range(len(hashes))):
                     shared.update(same)
-            kept.append([i for i in range(len(hashes)) if i not in shared])
-        yield pa.RecordBatch.from_arrays([batch["host"], batch["content"], pa.array(kept, pa.list_(pa.int32()))], ["host", "content", "kept"])
+            own = {part for i, part in enumerate(parts) if i not in shared}
+            found.append(sorted({parts[i] for i in shared} - own - {-1}))
+        yield pa.RecordBatch.from_arrays([batch["host"], batch["content"], pa.array(found, pa.list_(pa.int32()))], ["host", "content", "site"])
 
 
 def main_text(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -208,23 +221,26 @@ def main_text(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: s
     html = F.coalesce(F.col(html_col).cast("string"), F.lit(""))
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), html.alias("html"))
     kind = rows.schema["page_id"].dataType.simpleString()
-    rows.mapInArrow(_read, f"page_id {kind}, url string, lines array<string>, marked boolean").write.parquet(f"{folder}/lines")
+    rows.mapInArrow(_read, f"page_id {kind}, url string, lines array<string>, parts array<int>").write.parquet(f"{folder}/lines")
     read = spark.read.parquet(f"{folder}/lines")
-    marked = read.filter("marked or size(lines) = 0").select("page_id", "url", "lines")
 
     # Pages with the same lines stand in one place, that of their first URL, so neighbours are different pages.
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
     path = F.coalesce(F.regexp_extract("url", r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//[^/?#]*)?([^#]*)", 1), F.lit(""))
     hashes = F.transform("lines", lambda x: F.xxhash64(x))
-    open_ = read.filter("not marked and size(lines) > 0").withColumns({"host": host, "path": path, "content": F.xxhash64("lines")})
-    distinct = open_.groupBy("host", "content").agg(F.min("path").alias("path"))
+    read = read.withColumns({"host": host, "path": path, "content": F.xxhash64("lines", "parts")})
+    some = read.filter("size(lines) > 0")
+    distinct = some.groupBy("host", "content").agg(F.min("path").alias("path"))
     placed = numbered(distinct, "host", ["path", "content"], f"{folder}/order")
-    contents = open_.select("host", "content", hashes.alias("hashes"), F.transform("lines", lambda x: F.length(x)).alias("sizes")).dropDuplicates(["host", "content"])
-    placed = placed.join(contents, ["host", "content"]).select("host", "content", "nth", "hashes", "sizes")
+    contents = some.select("host", "content", "parts", hashes.alias("hashes"), F.transform("lines", lambda x: F.length(x)).alias("sizes")).dropDuplicates(["host", "content"])
+    placed = placed.join(contents, ["host", "content"]).select("host", "content", "nth", "hashes", "sizes", "parts")
     placed.write.parquet(f"{folder}/placed")
     placed = spark.read.parquet(f"{folder}/placed")
     beside = lambda step, name: placed.select("host", (F.col("nth") + step).alias("nth"), F.col("hashes").alias(name))
     pairs = placed.join(beside(1, "before"), ["host", "nth"], "left").join(beside(-1, "after"), ["host", "nth"], "left")
-    own = pairs.select("host", "content", "hashes", "sizes", "before", "after").mapInArrow(_own_lines, "host string, content long, kept array<int>")
-    differing = open_.join(own, ["host", "content"]).select("page_id", "url", F.transform("kept", lambda i: F.get("lines", i)).alias("lines"))
-    return marked.unionByName(differing).select("page_id", "url", F.array_join("lines", " ").alias("text"))
+    shared = pairs.select("host", "content", "hashes", "sizes", "parts", "before", "after").mapInArrow(_shared_parts, "host string, content long, site array<int>")
+    # Written, so that Spark knows its size: where little is deleted, no page's text crosses a shuffle.
+    shared.filter("size(site) > 0").write.parquet(f"{folder}/site")
+    judged = read.join(spark.read.parquet(f"{folder}/site"), ["host", "content"], "left")
+    own = "filter(lines, (x, i) -> parts[i] >= 0 AND NOT coalesce(array_contains(site, parts[i]), false))"
+    return judged.select("page_id", "url", F.array_join(F.expr(own), " ").alias("text"))

@@ -48,5 +48,15 @@ def test_neighbours_by_url_delete_what_they_share(spark):
     assert texts[11] == "Good morning from the site alone All rights reserved"
 
 
+def test_neighbours_decide_between_marked_articles(spark):
+    # Made-up pages that mark their article and a teaser alike; all quote the same sentence.
+    def page(own: str) -> str:
+        return f"<article><p>Read our new series</p></article><article><h1>{own}</h1><p>To be or not to be</p><p>{own * 9}</p></article>"
+
+    rows = [(i, f"http://a.example/{i}", page(f"Story {i} ")) for i in range(5)]
+    found = pages.main_text(spark.createDataFrame(rows, "page_id int, url string, html string"), run_dir(spark, "test", "pages")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Story {i} To be or not to be " + (f"Story {i} " * 9).strip() for i in range(5)}
+
+
 def test_no_pages(spark):
     assert pages.main_text(spark.createDataFrame([], "page_id long, url string, html string"), run_dir(spark, "test", "pages")).count() == 0
