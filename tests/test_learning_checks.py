@@ -96,6 +96,16 @@ def test_suspect_labels_contradict_and_are_few(spark, sf01):
     assert all(r.category != r.predicted_category and 0 <= r.label_probability <= r.probability <= 1 for r in rows)
 
 
+def test_stored_words_give_the_features_of_the_reports(spark, sf001, tmp_path):
+    stored = incident_models.labelled_reports(spark, sf001, str(tmp_path), 3)
+    assert "filtered" in stored.columns and "descript" not in stored.columns
+    stages, _, _ = incidents.fit_stages(stored, stored)
+    whole = incidents.training_rows(stages, incidents.latest_reports(incidents.incidents(spark, sf001)))
+    short = incidents.training_rows(incident_models.after_preparation(stages), stored)
+    rows = lambda df: {r.incident_id: (r.features, r.label) for r in df.collect()}
+    assert rows(short) == rows(whole) and rows(short)
+
+
 def test_tuning_chooses_once_and_reaches_its_floor(spark, sf01):
     rows = incident_models.classifier_tuning(spark, sf01).collect()
     chosen = [r for r in rows if r.chosen]
