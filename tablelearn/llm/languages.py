@@ -103,7 +103,9 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     target = (lang[:, None] == np.array(languages)).astype(np.float64)
     gram = features.T @ (features * share[:, None]) + RIDGE / len(languages) * np.eye(features.shape[1])
     solved = np.linalg.solve(gram, features.T @ (target * share[:, None]))
-    return LanguageModel(languages, (landmarks.T @ (root @ solved)).astype(np.float32))
+    # In parts, as the product in double precision needs a copy of the landmarks twice their size.
+    weights = [(part.T @ (root @ solved)).astype(np.float32) for part in np.split(landmarks, 4 * len(GRAMS), axis=1)]
+    return LanguageModel(languages, np.concatenate(weights))
 
 
 def language_of(model: LanguageModel, text: Column) -> Column:

@@ -6,8 +6,8 @@ to one common rate, while each source's tokens meet its target and the mix keeps
 the corpus's mean text length: moving weight between sources must not turn into
 a preference for short or long texts.  The solution tilts rates exponentially,
 ``rate = exp(a[source] + b * length)``, held to the most copies allowed.  Newton
-steps on the convex dual find ``a`` and ``b``; each step is one aggregation of
-the corpus by source.
+steps on the convex dual find ``a`` and ``b``.  Rates depend on source and length
+alone, so documents are summed by these once, and each step aggregates those sums.
 
 Rates then become whole copies: the whole part always, one more for documents
 whose hash falls below their source's threshold.  Thresholds are set on a
@@ -61,7 +61,11 @@ def _by_source(values: dict[int, float]) -> Column:
 
 
 def balance(cells: DataFrame, target: dict, most: float) -> tuple[dict, float]:
-    """Tilts ``a`` by source number and ``b`` of the rates; ``cells`` has source_no, size, length (centred)."""
+    """Tilts ``a`` by source number and ``b`` of the rates.
+
+    ``cells`` has source_no, length (centred) and the size of all documents with these.
+    Every step reads it, so it should be a stored table.
+    """
     if not target:
         return {}, 0.0
     numbers = sorted(target)
@@ -72,7 +76,9 @@ def balance(cells: DataFrame, target: dict, most: float) -> tuple[dict, float]:
     fixed = goal >= most * size  # every document at the limit
     a, b = np.where(fixed, 40.0, np.log(np.maximum(goal, 1e-9) / size)), 0.0
     for _ in range(STEPS):
-        rate = F.exp(F.least(_by_source(dict(zip(numbers, a.tolist()))) + b * F.col("length"), F.lit(50.0)))
+        # Both tilts are looked up: a number in the expression itself would have Spark compile every step anew.
+        tilt = _by_source(dict(zip(numbers, a.tolist()))) + _by_source(dict.fromkeys(numbers, b)) * F.col("length")
+        rate = F.exp(F.least(tilt, F.lit(50.0)))
         free = F.when(rate < most, rate * F.col("size")).otherwise(0.0)
         taken = F.least(rate, F.lit(most)) * F.col("size")
         sums = cells.groupBy("source_no").agg(
@@ -153,7 +159,9 @@ def mix_sources(
         "source string, source_no int, source_size long, target double",
     )
     numbered = sized.join(table, sized.source.eqNullSafe(table.source)).drop("source").withColumn("length", log_size - mean)
-    a, b = balance(numbered.filter("size > 0"), {i: t for i, t in enumerate(target) if t > 0}, most)
+    cells = numbered.filter("size > 0").groupBy("source_no", "length").agg(F.sum("size").alias("size"))
+    cells.write.parquet(f"{folder}/cells")
+    a, b = balance(spark.read.parquet(f"{folder}/cells"), {i: t for i, t in enumerate(target) if t > 0}, most)
     if not a:
         return numbered.select("doc_id", "size", "source_size", "target", F.lit(0.0).alias("rate"), F.lit(0).alias("copies"), F.lit(0).cast("long").alias("taken"), "row_key")
 

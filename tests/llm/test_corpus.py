@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tablelearn.llm import jobs
+from tablelearn.llm import jobs, mixing
 from tablelearn.llm.embeddings import near_vectors
 from tablelearn.llm.languages import fit_languages, language_of
 from tablelearn.llm.mixing import mix_sources, share_out
@@ -84,6 +84,18 @@ def test_mix_meets_targets(docs, folder):
     assert len(rows) == 13 and all(r.taken <= 2 * r["size"] for r in rows)
 
 
+def test_mix_steps_read_stored_sums(spark, folder, monkeypatch):
+    read, balance = [], mixing.balance
+    monkeypatch.setattr(mixing, "balance", lambda cells, *rest: read.append(cells) or balance(cells, *rest))
+    texts = [(i, "word " * (1 + i % 3), f"s{i % 2}") for i in range(300)]
+    rows = mix_sources(spark.createDataFrame(texts, "doc_id long, text string, source string"), folder).collect()
+    assert read[0].inputFiles() and read[0].count() == 6
+    assert read[0].agg(F.sum("size")).first()[0] == sum(r["size"] for r in rows) == 600
+    for source in (0, 1):
+        own = [r for r in rows if r.doc_id % 2 == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 3
+
+
 @pytest.mark.parametrize("bits", [1, 7, 13, 16, 17])
 def test_bits_round_trip(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 1000).astype(np.uint32)
