@@ -19,6 +19,7 @@ from __future__ import annotations
 import bisect
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from tablelearn.llm.tokens import encoder
+from tablelearn.llm.tokens import encoded
 
 #: Fillings tried around one piece before the best one found is taken.
 TRIES = 2000
@@ -94,14 +95,15 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[int,
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int, capacity: int) -> Iterator[pa.RecordBatch]:
-    encode, end = encoder(tokenizer_json).ids, np.uint32(end_id).tobytes()
     for batch in batches:
-        rows = []
-        for at, text in enumerate(batch["text"]):
-            ids = encode(text.as_buffer().to_pybytes() if text.is_valid else b"") + end
-            rows += ((at, i // capacity, i, min(capacity, len(ids) // 4 - i), zlib.crc32(ids[4 * i : 4 * (i + capacity)])) for i in range(0, len(ids) // 4, capacity))
-        at, piece, start, length, crc = (pa.array(x, k) for x, k in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())))
-        yield pa.RecordBatch.from_arrays([batch["doc_id"].take(at), piece, start, length, crc], ["doc_id", "piece", "start", "length", "ids_crc32"])
+        for rows, ids, bounds in encoded(batch["text"], tokenizer_json, end_id):
+            pieces = [
+                (at, i // capacity, i, min(capacity, end - begin - i), zlib.crc32(ids[begin + i : min(end, begin + i + capacity)]))
+                for at, (begin, end) in enumerate(pairwise(bounds.tolist()))
+                for i in range(0, end - begin, capacity)
+            ]
+            at, piece, start, length, crc = (pa.array(x, k) for x, k in zip(zip(*pieces), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"][rows].take(at), piece, start, length, crc], ["doc_id", "piece", "start", "length", "ids_crc32"])
 
 
 def _places(batches: Iterator[pa.RecordBatch], first: dict[int, int], slots: np.ndarray) -> Iterator[pa.RecordBatch]:

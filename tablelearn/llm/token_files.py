@@ -22,10 +22,8 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tablelearn.llm.tokens import encoder
+from tablelearn.llm.tokens import encoded
 
-#: Ids after which a block is closed; it always holds whole documents.
-BLOCK = 1 << 18
 SCHEMA = "shard int, block int, first long, size long, doc_ids array<long>, starts array<long>, bits int, packed binary"
 
 
@@ -49,28 +47,14 @@ def unpack_bits(packed: bytes, bits: int, begin: int, end: int) -> np.ndarray:
 
 
 def _encode(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int, bits: int) -> Iterator[pa.RecordBatch]:
-    encode, end = encoder(tokenizer_json).ids, np.uint32(end_id).tobytes()
-    names, ids, sizes, block, first = [], [], [], 0, 0
-
-    def closed() -> pa.RecordBatch:
-        row = [TaskContext.get().partitionId()], [block], [first], [sum(sizes)], [names], [np.cumsum([0, *sizes])[:-1]]
-        packed = pack_bits(np.frombuffer(b"".join(ids), "<u4"), bits)
-        kinds = pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int32(), pa.binary()
-        return pa.RecordBatch.from_arrays(
-            [pa.array(v, k) for v, k in zip((*row, [bits], [packed]), kinds)],
-            ["shard", "block", "first", "size", "doc_ids", "starts", "bits", "packed"],
-        )
-
+    shard, block, first = TaskContext.get().partitionId(), 0, 0
+    kinds = pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int32(), pa.binary()
+    names = ["shard", "block", "first", "size", "doc_ids", "starts", "bits", "packed"]
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            found = encode(text.as_buffer().to_pybytes() if text.is_valid else b"") + end
-            names.append(doc_id), ids.append(found), sizes.append(len(found) // 4)
-            if sum(sizes) >= BLOCK:
-                yield closed()
-                first, block = first + sum(sizes), block + 1
-                names, ids, sizes = [], [], []
-    if names:
-        yield closed()
+        for rows, ids, bounds in encoded(batch["text"], tokenizer_json, end_id):
+            row = shard, block, first, len(ids), batch["doc_id"][rows].to_pylist(), bounds[:-1], bits, pack_bits(ids, bits)
+            yield pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in zip(row, kinds)], names)
+            block, first = block + 1, first + len(ids)
 
 
 def write_tokens(

@@ -2,8 +2,10 @@
 
 import random
 import zlib
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from tablelearn.llm.packing import pack_documents, plan_sequences
 from tablelearn.llm.quality import fit_rules, rule_score, text_statistics
 from tablelearn.llm.substrings import shared_passages
 from tablelearn.llm.token_files import pack_bits, read_tokens, token_index, unpack_bits, write_tokens
+from tablelearn.llm.tokens import TextEncoder, encoded
 from tablelearn.llm.toxicity import best_cut, fit_chain, toxicity_of
 from tablelearn.session import run_dir
 
@@ -121,6 +124,26 @@ def test_token_files_and_packing_hold_the_tokenizers_ids(spark, docs, folder):
     assert max(at.values()) <= 4096
 
 
+def test_columns_of_text_get_the_tokenizers_ids():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(jobs.tokenizer_json())
+    # Texts made up for this test.
+    texts = ["Day, light.\tday's day',. x-ray!?\n", "", None, " \n", "É e\u0301té. Straße; \u00a0a\u2003b 12,5%", "<|endoftext|> End. <|ENDOFTEXT|>, A.", "."] * 3
+    want = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
+    got = [ids[a:b].tolist() for _, ids, bounds in encoded(pa.array(texts), jobs.tokenizer_json(), 1) for a, b in pairwise(bounds)]
+    assert got == want
+
+
+def test_new_words_of_a_block_are_encoded_in_one_call(monkeypatch):
+    encoder, calls = TextEncoder(jobs.tokenizer_json()), []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda words: (calls.append(sorted(words)), learn(words)))
+    encoder.ids(pa.array(["Day, light. day ", "light, DAY. night "]))
+    encoder.ids(pa.array(["night, dawn. day "]))
+    assert calls == [["", ",", ".", "day", "light", "night"], ["dawn"]]
+
+
 def test_plan_finds_full_sequences():
     assert sum(times for times, _ in plan_sequences({6: 2, 5: 2, 4: 2, 3: 2, 2: 1}, 10)) == 4
     assert plan_sequences({}, 10) == []
