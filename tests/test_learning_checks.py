@@ -114,6 +114,21 @@ def test_tuning_chooses_once_and_reaches_its_floor(spark, sf01):
     assert all((r.test_accuracy is None) != r.chosen for r in rows)
 
 
+def test_penalties_of_a_fold_are_fitted_side_by_side(spark, sf001, monkeypatch):
+    fit, running, seen = incident_models.fit_logistic, [], []
+
+    def watched(train, penalty):
+        running.append(penalty)
+        seen.append(len(running))
+        model = fit(train, penalty)
+        running.remove(penalty)
+        return model
+
+    monkeypatch.setattr(incident_models, "fit_logistic", watched)
+    incident_models.classifier_tuning(spark, sf001)
+    assert len(seen) == 10 and max(seen) == len(incident_models.PENALTIES)
+
+
 def test_comparison_has_the_classifier_jobs_metrics(spark, sf01):
     rows = {r.model: r for r in incident_models.text_model_comparison(spark, sf01).collect()}
     job = incidents.category_classifier(spark, sf01).first()
